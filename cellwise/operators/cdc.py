@@ -51,14 +51,15 @@ def _envelope_has(path_prefix: str) -> Column:
             & F.try_variant_get(F.col("_j"), f"{path_prefix}.source", "variant").isNotNull())
 
 
-def parse_cdc(log: DataFrame) -> DataFrame:
+def parse_cdc(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Every distinct (topic, partition, offset) of the log with its envelope parsed.
 
     ``env`` is the envelope as a VARIANT (NULL when the value is a tombstone, not UTF-8
     JSON, or holds no envelope); ``shape`` is 'bare' or 'wrapped'. Redelivered copies of a
-    message are identical, so one copy per offset is kept.
+    message are identical, so one copy per offset is kept (``dedup=False`` keeps them all,
+    for consumers that are indifferent to copies).
     """
-    distinct = log.dropDuplicates(["topic", "partition", "offset"])
+    distinct = log.dropDuplicates(["topic", "partition", "offset"]) if dedup else log
     parsed = distinct.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
     bare = is_object(F.col("_j")) & _envelope_has("$")
     wrapped = is_object(F.col("_j")) & _envelope_has("$.payload")
@@ -75,14 +76,14 @@ def _row_field(side: str, name: str, dtype: T.DataType) -> Column:
     return F.try_variant_get(F.col("env"), path, dtype.simpleString())
 
 
-def decode_cdc(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_cdc(log: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
     """(changes, quarantine): one typed change per parsable message, and the rest.
 
     A change carries op, table_name, shape, the primary key (from 'after', or 'before' for
     deletes), modified_ts and the envelope's ts_ms, plus the envelope itself for applying.
     Tombstones are neither changes nor quarantined; unparsable values are quarantined.
     """
-    parsed = parse_cdc(log)
+    parsed = parse_cdc(log, dedup)
     table = F.try_variant_get(F.col("env"), "$.source.table", "string")
     has_after = ~F.coalesce(F.is_variant_null(F.try_variant_get(F.col("env"), "$.after", "variant")), F.lit(True))
     side = F.when(has_after, F.lit("after")).otherwise(F.lit("before"))

@@ -57,10 +57,20 @@ def decode_ticks(tick_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ticks, rejected): typed quotes per distinct offset, and every other message with a reason.
 
     All five fields must be present and non-null; prices are JSON numbers or numeric strings
-    that fit decimal(10,6); the pair name is a string of at most 10 characters.
+    that fit decimal(10,6); the pair name is a string of at most 10 characters. Redelivered
+    copies of an offset are identical, so one copy per offset is decoded.
     """
-    distinct = tick_log.dropDuplicates(["topic", "partition", "offset"])
-    df = distinct.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
+    classified = classify_ticks(tick_log.dropDuplicates(["topic", "partition", "offset"]))
+    ticks = classified.filter(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "ts", "pair_name", "bid_price", "ask_price", "spread")
+    rejected = classified.filter(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("value").cast("string").alias("value_text"), "reason")
+    return ticks, rejected
+
+
+def classify_ticks(messages: DataFrame) -> DataFrame:
+    """Each quote message with its typed fields and the first reason it is rejected (or NULL)."""
+    df = messages.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
     prices = {p: text_of("_j", f"$.{p}").try_cast(PRICE_TYPE) for p in ("bid_price", "ask_price", "spread")}
     ts = F.when(is_json_string("_j", "$.timestamp"), tick_time(text_of("_j", "$.timestamp")))
     pair = text_of("_j", "$.pair_name")
@@ -75,15 +85,11 @@ def decode_ticks(tick_log: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(ts.isNull(), F.lit("bad_time"))
               .when(~is_json_string("_j", "$.pair_name") | (F.length(pair) > MAX_PAIR_NAME), F.lit("bad_pair"))
               .when(bad_price, F.lit("bad_price")))
-    classified = df.select(
-        "topic", "partition", "offset", "value", reason.alias("reason"), ts.alias("ts"),
+    extra = [c for c in ("timestamp",) if c in messages.columns]
+    return df.select(
+        "topic", "partition", "offset", *extra, "value", reason.alias("reason"), ts.alias("ts"),
         pair.alias("pair_name"), *[c.alias(n) for n, c in prices.items()],
     )
-    ticks = classified.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "pair_name", "bid_price", "ask_price", "spread")
-    rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("value_text"), "reason")
-    return ticks, rejected
 
 
 def ticks_to_prices(ticks: DataFrame, price: str = "mid") -> DataFrame:

@@ -98,7 +98,12 @@ def classify_cdr_messages(log: DataFrame, data_topics: Sequence[str] = DATA_TOPI
     'missing_field', 'bad_time', 'bad_type'. ``reason`` is NULL for accepted messages.
     Defaults apply only to absent keys: data_type 'unknown', call_type 'voice', amounts 0.
     """
-    df = with_offset_dedup(log) if dedup else log.withColumn("is_duplicate", F.lit(False))
+    if dedup:
+        df = with_offset_dedup(log)
+    elif "is_duplicate" in log.columns:
+        df = log  # flagged upstream, e.g. by the streaming offset state
+    else:
+        df = log.withColumn("is_duplicate", F.lit(False))
     df = df.withColumn("route", route_of(F.col("topic"), data_topics, voice_topics))
     df = df.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
     is_data = F.col("route") == "data"
