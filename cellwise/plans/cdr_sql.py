@@ -202,3 +202,57 @@ SELECT *, (total_up_bytes + total_down_bytes) * 49.0 / 1073741824.0 AS data_cost
        total_call_seconds / 60.0 AS voice_cost
 FROM t
 """
+
+_DATA_FIELDS = ["msisdn", "tower_id", "up_bytes", "down_bytes", "data_type", "ip_address", "website_url",
+                "event_datetime"]
+_VOICE_FIELDS = ["msisdn", "tower_id", "call_type", "dest_nr", "call_duration_sec", "start_time"]
+
+
+def _string_object(fields) -> str:
+    return "json_object(" + ", ".join(f"'{f}', coalesce({f}, '')" for f in fields) + ")"
+
+
+FILE_INGEST_SQL = f"""
+WITH lines AS (
+  SELECT file_path, {_string_object(_DATA_FIELDS)} AS value FROM data_drops
+  UNION ALL
+  SELECT file_path, {_string_object(_VOICE_FIELDS)} FROM voice_drops
+)
+SELECT file_path,
+       CASE WHEN lower({_name('file_path')}) LIKE '%voice%' THEN 'cdr-voice' ELSE 'cdr-data' END AS topic,
+       CAST(NULL AS BLOB) AS key, value
+FROM lines
+WHERE {_name('file_path')} LIKE '%.csv' AND file_path NOT IN (SELECT file_path FROM drop_manifest)
+"""
+
+# The streaming ingest publishes the same messages as the batch ingest.
+STREAM_FILE_INGEST_SQL = FILE_INGEST_SQL
+
+PUBLISH_MESSAGES_SQL = f"""
+SELECT 'cdr_data' AS topic, encode(msisdn) AS key,
+       json_object('msisdn', msisdn, 'tower_id', {_int('tower_id')}, 'up_bytes', {_int('up_bytes')},
+                   'down_bytes', {_int('down_bytes')}, 'data_type', data_type, 'ip_address', ip_address,
+                   'website_url', website_url,
+                   'event_datetime', strftime({_ts('event_datetime')}, '%Y-%m-%d %H:%M:%S.%f')) AS value
+FROM data_drops
+WHERE {_name('file_path')} LIKE '%.csv' AND msisdn IS NOT NULL AND msisdn <> ''
+  AND ({_ts('event_datetime')}) IS NOT NULL AND ({_int('tower_id')}) IS NOT NULL
+  AND ({_int('up_bytes')}) IS NOT NULL AND ({_int('down_bytes')}) IS NOT NULL
+UNION ALL
+SELECT 'cdr_voice', encode(msisdn),
+       json_object('msisdn', msisdn, 'tower_id', {_int('tower_id')}, 'call_type', call_type, 'dest_nr', dest_nr,
+                   'call_duration_sec', {_int('call_duration_sec')},
+                   'start_time', strftime({_ts('start_time')}, '%Y-%m-%d %H:%M:%S.%f'))
+FROM voice_drops
+WHERE {_name('file_path')} LIKE '%.csv' AND msisdn IS NOT NULL AND msisdn <> ''
+  AND ({_ts('start_time')}) IS NOT NULL AND ({_int('tower_id')}) IS NOT NULL
+  AND ({_int('call_duration_sec')}) IS NOT NULL
+"""
+
+EXPORT_CDR_CSV_SQL = f"""
+WITH {UNIFIED_CDR_CTE}
+SELECT cdr_type AS kind, date_trunc('hour', event_ts) AS hour,
+       'cdr_' || cdr_type || '_' || strftime(date_trunc('hour', event_ts), '%Y%m%d_%H%M%S') || '.csv' AS file_name,
+       CAST(count(*) AS BIGINT) AS lines
+FROM cdr GROUP BY 1, 2
+"""

@@ -213,3 +213,14 @@ SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
 FROM cdr_log
 WHERE topic IN ('cdr_data', 'cdr_voice', 'cdr-data', 'cdr-voice')
 """
+
+# The streaming archive holds every accepted message in the unified CDR shape.
+CDR_ARCHIVE_SQL = f"""
+WITH {CLASSIFIED_CTE}
+SELECT topic, "partition", "offset", event_ts, msisdn, route AS cdr_type,
+       CASE WHEN route = 'voice' THEN type_text END AS call_type,
+       CASE WHEN route = 'voice' THEN call_duration_sec END AS duration_sec,
+       CASE WHEN route = 'data' THEN up_bytes + down_bytes END AS bytes,
+       tower_id
+FROM classified WHERE reason IS NULL
+"""
