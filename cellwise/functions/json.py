@@ -31,9 +31,22 @@ def json_type(variant: Column) -> Column:
 
 
 def is_object(variant: Column) -> Column:
+    """True when the variant is a JSON object (computes the whole value's type: use on small
+    values, or prefer :func:`is_object_text`)."""
     return F.coalesce(json_type(variant).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text: Column, variant: Column) -> Column:
+    """True when ``variant`` (parsed from ``text``) is a JSON object: valid JSON that opens
+    with '{'. Cheap for large messages, unlike typing the whole value."""
+    return F.coalesce(variant.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+
+
+def scalar_text(variant: Column) -> Column:
+    """Text of a variant scalar (a string as is, a number as written); NULL for JSON null."""
+    return F.try_variant_get(variant, "$", "string")
+
+
 def field_of(variant_col_name: str, path: str) -> Column:
     """The variant at a JSON path of a named variant column; SQL NULL when the path is absent."""
     return F.try_variant_get(F.col(variant_col_name), path, "variant")

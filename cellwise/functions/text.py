@@ -18,19 +18,16 @@ TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)([+
 INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
 
 
-def _as_utc_instant(date_part: Column, time_part: Column) -> Column:
-    # Appending 'Z' pins the wall-clock text to UTC whatever the session zone is; an
-    # impossible date or time (Feb 30, hour 24) gives NULL.
-    return F.concat(date_part, F.lit(" "), time_part, F.lit("Z")).try_cast("timestamp")
-
-
 def time_text_to_timestamp(text: Column) -> Column:
-    """Timestamp of a valid time text as written (offset ignored), else NULL."""
-    return F.when(
-        text.rlike(TIME_TEXT_PATTERN),
-        _as_utc_instant(F.regexp_extract(text, TIME_TEXT_PATTERN, 1),
-                        F.regexp_extract(text, TIME_TEXT_PATTERN, 2)),
-    )
+    """Timestamp of a valid time text as written (offset ignored), else NULL.
+
+    One regex pass rewrites valid text to 'yyyy-MM-dd HH:mm:ss[.f]Z'; text that does not
+    match comes back unchanged (and valid text never ends in 'Z'), so a changed string is
+    exactly a valid one. The 'Z' pins the wall-clock text to UTC whatever the session zone;
+    an impossible date or time (Feb 30, hour 24) casts to NULL.
+    """
+    rewritten = F.regexp_replace(text, TIME_TEXT_PATTERN, "$1 $2Z")
+    return F.when(rewritten != text, rewritten.try_cast("timestamp"))
 
 
 def integer_text_to_long(text: Column) -> Column:
@@ -50,12 +47,12 @@ def is_integer_text(text: Column) -> Column:
 
 def file_name_of(path: Column) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def is_complete_csv(path: Column) -> Column:
     """A finished upload: the file name ends in '.csv' (case-sensitive); '.csv.part' is not."""
-    return file_name_of(path).endswith(".csv")
+    return path.endswith(".csv")
 
 
 def kind_of_file(path: Column) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.functions.json import is_object, parse_json_text, text_of, utf8_text
+from cellwise.functions.json import is_object_text, parse_json_text, utf8_text
+from cellwise.functions.once import evaluate_once
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,15 @@ def parse_cdc(log: DataFrame, dedup: bool = True) -> DataFrame:
     for consumers that are indifferent to copies).
     """
     distinct = log.dropDuplicates(["topic", "partition", "offset"]) if dedup else log
-    parsed = distinct.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
-    bare = is_object(F.col("_j")) & _envelope_has("$")
-    wrapped = is_object(F.col("_j")) & _envelope_has("$.payload")
+    parsed = (distinct.withColumn("_text", utf8_text(F.col("value")))
+              .withColumn("_j", parse_json_text(F.col("_text"))))
+    is_obj = is_object_text(F.col("_text"), F.col("_j"))
+    bare = is_obj & _envelope_has("$")
+    wrapped = is_obj & _envelope_has("$.payload")
     shape = F.when(bare, F.lit("bare")).when(wrapped, F.lit("wrapped"))
     env = F.when(bare, F.col("_j")).when(wrapped, F.try_variant_get(F.col("_j"), "$.payload", "variant"))
-    return parsed.select("topic", "partition", "offset", "timestamp", "value",
-                         shape.alias("shape"), env.alias("env"))
+    return evaluate_once(parsed.select("topic", "partition", "offset", "timestamp", "value",
+                                       shape.alias("shape"), env.alias("env")), ["shape", "env"])
 
 
 def _row_field(side: str, name: str, dtype: T.DataType) -> Column:
@@ -93,7 +96,7 @@ def decode_cdc(log: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame
 
     key_id = (F.when(table.isin("accounts", "addresses"), from_side("account_id", T.LongType()))
               .when(table == "devices", from_side("device_id", T.LongType())))
-    changes = parsed.filter(F.col("env").isNotNull()).select(
+    changes = evaluate_once(parsed.filter(F.col("env").isNotNull()).select(
         "topic", "partition", "offset",
         F.try_variant_get(F.col("env"), "$.op", "string").alias("op"),
         table.alias("table_name"),
@@ -103,7 +106,7 @@ def decode_cdc(log: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame
         F.try_variant_get(F.col("env"), "$.ts_ms", "bigint").alias("event_ms"),
         side.alias("row_side"),
         "env",
-    )
+    ), ["op", "table_name", "key_id", "modified_ts", "event_ms", "row_side"])
     quarantine = parsed.filter(F.col("value").isNotNull() & F.col("env").isNull()).select(
         "topic", "partition", "offset", "timestamp",
         F.col("value").cast("string").alias("value_text"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwise.functions.once import evaluate_once
 from cellwise.functions.tariff import BINARY_TARIFF, Tariff
 from cellwise.functions.text import (
     integer_text_to_long,
@@ -89,7 +90,7 @@ def file_usage_events(data_drops: DataFrame, voice_drops: DataFrame) -> DataFram
     ).withColumn("_ok", F.col("secs").isNotNull() & (kind_of_file(F.col("file_path")) == "voice"))
     # The ingest routes a file by its name; a line whose layout does not match the route it
     # is published on lacks the route's time field and is rejected by the decoder.
-    lines = data.unionByName(voice)
+    lines = evaluate_once(data.unionByName(voice), ["ts", "up", "down", "secs", "_ok"])
     keep = (is_complete_csv(F.col("file_path")) & (F.col("msisdn") != "")
             & F.col("ts").isNotNull() & F.col("_ok"))
     return lines.filter(keep).select("msisdn", utc_date(F.col("ts")).alias("date"), "usage_type",

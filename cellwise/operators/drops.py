@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellwise.functions.once import evaluate_once
 from cellwise.functions.text import (
     file_name_of,
     format_micros,
@@ -135,7 +136,7 @@ def _keep_line(path: Column, msisdn: Column, event_ts: Column) -> Column:
 
 def data_cdr_lines(data_drops: DataFrame) -> DataFrame:
     """Data lines unify_cdr keeps, with typed amounts (NULL when not integer text)."""
-    typed = _data_lines_typed(data_drops)
+    typed = evaluate_once(_data_lines_typed(data_drops), ["event_ts", "up_bytes", "down_bytes"])
     return typed.filter(_keep_line(F.col("file_path"), F.col("msisdn"), F.col("event_ts")))
 
 
@@ -148,7 +149,8 @@ def voice_cdr_lines(voice_drops: DataFrame) -> DataFrame:
         start_ts.alias("event_ts"),
         integer_text_to_long(F.col("call_duration_sec")).alias("duration_sec"),
     )
-    return typed.filter(_keep_line(F.col("file_path"), F.col("msisdn"), F.col("event_ts")))
+    return evaluate_once(typed, ["event_ts", "duration_sec"]).filter(
+        _keep_line(F.col("file_path"), F.col("msisdn"), F.col("event_ts")))
 
 
 def unify_cdr(data_drops: DataFrame, voice_drops: DataFrame) -> DataFrame:

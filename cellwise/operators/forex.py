@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.functions.json import is_json_string, is_object, parse_json_text, text_of, utf8_text
+from cellwise.functions.json import field_of, is_object_text, json_type, parse_json_text, scalar_text, utf8_text
+from cellwise.functions.once import evaluate_once
 from cellwise.functions.text import floor_to_seconds
 
 # Quote time text, first form: 'yyyy-MM-dd HH:mm:ss.f' with 1-6 fraction digits.
@@ -60,36 +61,50 @@ def decode_ticks(tick_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     that fit decimal(10,6); the pair name is a string of at most 10 characters. Redelivered
     copies of an offset are identical, so one copy per offset is decoded.
     """
-    classified = classify_ticks(tick_log.dropDuplicates(["topic", "partition", "offset"]))
+    # Copies are identical, so they are dropped after decoding, on the narrow typed rows
+    # rather than on the raw message bytes.
+    classified = classify_ticks(tick_log)
+    keys = ["topic", "partition", "offset"]
     ticks = classified.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "pair_name", "bid_price", "ask_price", "spread")
+        *keys, "ts", "pair_name", "bid_price", "ask_price", "spread").dropDuplicates(keys)
     rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("value_text"), "reason")
+        *keys, F.col("value").cast("string").alias("value_text"), "reason").dropDuplicates(keys)
     return ticks, rejected
 
 
 def classify_ticks(messages: DataFrame) -> DataFrame:
     """Each quote message with its typed fields and the first reason it is rejected (or NULL)."""
-    df = messages.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
-    prices = {p: text_of("_j", f"$.{p}").try_cast(PRICE_TYPE) for p in ("bid_price", "ask_price", "spread")}
-    ts = F.when(is_json_string("_j", "$.timestamp"), tick_time(text_of("_j", "$.timestamp")))
-    pair = text_of("_j", "$.pair_name")
-    missing = F.lit(False)
-    for f in TICK_FIELDS:
-        missing = missing | text_of("_j", f"$.{f}").isNull()
-    bad_price = F.lit(False)
-    for c in prices.values():
-        bad_price = bad_price | c.isNull()
-    reason = (F.when(~is_object(F.col("_j")), F.lit("bad_json"))
-              .when(missing, F.lit("missing_field"))
-              .when(ts.isNull(), F.lit("bad_time"))
-              .when(~is_json_string("_j", "$.pair_name") | (F.length(pair) > MAX_PAIR_NAME), F.lit("bad_pair"))
-              .when(bad_price, F.lit("bad_price")))
     extra = [c for c in ("timestamp",) if c in messages.columns]
-    return df.select(
-        "topic", "partition", "offset", *extra, "value", reason.alias("reason"), ts.alias("ts"),
-        pair.alias("pair_name"), *[c.alias(n) for n, c in prices.items()],
+    keys = ["topic", "partition", "offset", *extra, "value"]
+    parsed = (messages.withColumn("_text", utf8_text(F.col("value")))
+              .withColumn("_j", parse_json_text(F.col("_text"))))
+    # Each field is looked up once; the rules below read these columns.
+    fields = parsed.select(
+        *keys, is_object_text(F.col("_text"), F.col("_j")).alias("_obj"),
+        *[field_of("_j", f"$.{f}").alias(f"_{f}") for f in TICK_FIELDS])
+    typed = fields.select(
+        *keys, "_obj",
+        *[scalar_text(F.col(f"_{f}")).alias(f"_{f}_text") for f in TICK_FIELDS],
+        (json_type(F.col("_timestamp")) == "STRING").alias("_ts_is_text"),
+        (json_type(F.col("_pair_name")) == "STRING").alias("_pair_is_text"),
+    )
+    prices = {p: F.col(f"_{p}_text").try_cast(PRICE_TYPE) for p in ("bid_price", "ask_price", "spread")}
+    converted = typed.select(
+        *keys, "_obj", "_pair_is_text",
+        F.greatest(*[F.col(f"_{f}_text").isNull() for f in TICK_FIELDS]).alias("_missing"),
+        F.when(F.col("_ts_is_text"), tick_time(F.col("_timestamp_text"))).alias("ts"),
+        F.col("_pair_name_text").alias("pair_name"),
+        *[c.alias(n) for n, c in prices.items()],
     )
+    bad_price = F.greatest(*[F.col(n).isNull() for n in prices])
+    reason = (F.when(~F.col("_obj"), F.lit("bad_json"))
+              .when(F.col("_missing"), F.lit("missing_field"))
+              .when(F.col("ts").isNull(), F.lit("bad_time"))
+              .when(~F.coalesce(F.col("_pair_is_text"), F.lit(False)) | (F.length("pair_name") > MAX_PAIR_NAME),
+                    F.lit("bad_pair"))
+              .when(bad_price, F.lit("bad_price")))
+    return evaluate_once(converted.select(*keys, reason.alias("reason"), "ts", "pair_name", *prices),
+                         ["reason", "ts", "pair_name", *prices])
 
 
 def ticks_to_prices(ticks: DataFrame, price: str = "mid") -> DataFrame:
@@ -229,7 +244,10 @@ def ema(candles: DataFrame, spans: Sequence[int] = EMA_SPANS, value: str = "open
             f"_seed{span}",
             F.aggregate(maps, F.col("_x0"), lambda acc, e: F.pow(F.lit(q), e["m"]) * acc + e["b"]))
     seeds = seeds.select("pair", "_chunk", *[f"_seed{s}" for s in spans])
-    joined = numbered.join(seeds, ["pair", "_chunk"], "inner")
+    # Null-safe keys add no inferred filters, so both sides share one shuffle of the candles.
+    seeds = seeds.withColumnRenamed("pair", "_s_pair").withColumnRenamed("_chunk", "_s_chunk")
+    joined = numbered.join(
+        seeds, F.col("pair").eqNullSafe(F.col("_s_pair")) & F.col("_chunk").eqNullSafe(F.col("_s_chunk")), "inner")
     for span in spans:
         q = 1.0 - 2.0 / (span + 1)
         joined = joined.withColumn(

@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.functions.json import (
-    has_field,
-    is_json_string,
-    is_object,
-    long_of,
+    field_of,
+    is_object_text,
+    json_type,
     parse_json_text,
-    text_of,
+    scalar_text,
     utf8_text,
 )
+from cellwise.functions.once import evaluate_once
 from cellwise.functions.tariff import BINARY_TARIFF, Tariff
-from cellwise.functions.text import floor_to_seconds, time_text_to_timestamp, utc_date
+from cellwise.functions.text import floor_to_seconds, integer_text_to_long, time_text_to_timestamp, utc_date
 
 # Topics of the data route: the network feed and the re-published file lines.
 DATA_TOPICS = ("cdr_data", "cdr-data")
@@ -64,8 +64,13 @@ def with_offset_dedup(log: DataFrame, order_col: str = "received_at",
     sliced = sliced.withColumn("_prev_in_slice", F.max("offset").over(in_slice))
     per_slice = sliced.groupBy(*keys, "_slice").agg(F.max("offset").alias("_slice_max"))
     across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.select(*keys, "_slice", F.max("_slice_max").over(across).alias("_prev_slices"))
-    joined = sliced.join(per_slice, [*keys, "_slice"], "inner")
+    per_slice = per_slice.select(*[F.col(k).alias(f"_p_{k}") for k in [*keys, "_slice"]],
+                                 F.max("_slice_max").over(across).alias("_prev_slices"))
+    # Null-safe keys add no inferred filters, so both sides share one shuffle of the log.
+    cond = F.lit(True)
+    for k in [*keys, "_slice"]:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_p_{k}"))
+    joined = sliced.join(per_slice, cond, "inner").drop(*[f"_p_{k}" for k in [*keys, "_slice"]])
     prev_max = F.greatest(F.col("_prev_in_slice"), F.col("_prev_slices"))
     return joined.withColumn("is_duplicate", F.coalesce(F.col("offset") <= prev_max, F.lit(False))).drop(
         "_slice", "_prev_in_slice", "_prev_slices")
@@ -77,18 +82,6 @@ def dedup_offsets(log: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "received_at"))
 
 
-def _amount_checks(fields: Sequence[str]) -> tuple[Column, dict[str, Column]]:
-    """(any present amount is not an integer, value per field with 0 for absent)."""
-    bad = F.lit(False)
-    values = {}
-    for f in fields:
-        present = has_field("_j", f"$.{f}")
-        number = long_of("_j", f"$.{f}")
-        bad = bad | (present & number.isNull())
-        values[f] = F.when(present, number).otherwise(F.lit(0).cast("bigint"))
-    return bad, values
-
-
 def classify_cdr_messages(log: DataFrame, data_topics: Sequence[str] = DATA_TOPICS,
                           voice_topics: Sequence[str] = VOICE_TOPICS,
                           dedup: bool = True) -> DataFrame:
@@ -104,51 +97,75 @@ def classify_cdr_messages(log: DataFrame, data_topics: Sequence[str] = DATA_TOPI
         df = log  # flagged upstream, e.g. by the streaming offset state
     else:
         df = log.withColumn("is_duplicate", F.lit(False))
-    df = df.withColumn("route", route_of(F.col("topic"), data_topics, voice_topics))
-    df = df.withColumn("_j", parse_json_text(utf8_text(F.col("value"))))
     is_data = F.col("route") == "data"
 
-    bad_data_amount, data_amounts = _amount_checks(["up_bytes", "down_bytes"])
-    bad_voice_amount, voice_amounts = _amount_checks(["call_duration_sec"])
-    time_path = F.when(is_data, F.lit("event_datetime")).otherwise(F.lit("start_time"))
-    type_field = {"data": "data_type", "voice": "call_type"}
-
-    def pick(data_expr: Column, voice_expr: Column) -> Column:
-        return F.when(is_data, data_expr).otherwise(voice_expr)
-
-    time_present = pick(has_field("_j", "$.event_datetime"), has_field("_j", "$.start_time"))
-    time_text = pick(text_of("_j", "$.event_datetime"), text_of("_j", "$.start_time"))
-    time_is_text = pick(is_json_string("_j", "$.event_datetime"), is_json_string("_j", "$.start_time"))
-    event_ts = F.when(time_is_text, time_text_to_timestamp(time_text))
-    msisdn_ok = is_json_string("_j", "$.msisdn") & (F.coalesce(text_of("_j", "$.msisdn"), F.lit("")) != "")
-    type_present = pick(has_field("_j", f"$.{type_field['data']}"), has_field("_j", f"$.{type_field['voice']}"))
-    type_is_text = pick(is_json_string("_j", f"$.{type_field['data']}"),
-                        is_json_string("_j", f"$.{type_field['voice']}"))
-
+    def pick(data_path: str, voice_path: str) -> Column:
+        return F.when(is_data, field_of("_j", data_path)).otherwise(field_of("_j", voice_path))
+
+    # Each JSON value is parsed once, and each field is looked up once into its own column;
+    # the rules below only read those columns.
+    keys = ["topic", "partition", "offset", "received_at", "route", "is_duplicate"]
+    parsed = (df.withColumn("route", route_of(F.col("topic"), data_topics, voice_topics))
+              .withColumn("_text", utf8_text(F.col("value")))
+              .withColumn("_j", parse_json_text(F.col("_text"))))
+    fields = parsed.select(
+        *keys,
+        is_object_text(F.col("_text"), F.col("_j")).alias("_obj"),
+        field_of("_j", "$.msisdn").alias("_msisdn"),
+        pick("$.event_datetime", "$.start_time").alias("_time"),
+        pick("$.data_type", "$.call_type").alias("_type"),
+        pick("$.up_bytes", "$.call_duration_sec").alias("_amount1"),
+        F.when(is_data, field_of("_j", "$.down_bytes")).alias("_amount2"),
+        field_of("_j", "$.tower_id").alias("_tower"),
+    )
+    typed = fields.select(
+        *keys, "_obj",
+        json_type(F.col("_msisdn")).alias("_msisdn_type"), scalar_text(F.col("_msisdn")).alias("msisdn"),
+        F.col("_time").isNotNull().alias("_time_present"),
+        json_type(F.col("_time")).alias("_time_type"), scalar_text(F.col("_time")).alias("_time_text"),
+        F.col("_type").isNotNull().alias("_type_present"),
+        json_type(F.col("_type")).alias("_type_type"), scalar_text(F.col("_type")).alias("_type_text"),
+        F.col("_amount1").isNotNull().alias("_a1_present"), scalar_text(F.col("_amount1")).alias("_a1_text"),
+        F.col("_amount2").isNotNull().alias("_a2_present"), scalar_text(F.col("_amount2")).alias("_a2_text"),
+        scalar_text(F.col("_tower")).alias("tower_id"),
+    )
+    a1 = integer_text_to_long(F.col("_a1_text"))
+    a2 = integer_text_to_long(F.col("_a2_text"))
+    checked = typed.select(
+        *keys, "_obj", "msisdn", "tower_id", "_time_present", "_time_text", "_type_present", "_type_type",
+        "_type_text", "_a1_present", "_a2_present",
+        (F.col("_msisdn_type") == "STRING").alias("_msisdn_is_text"),
+        F.when(F.col("_time_type") == "STRING", time_text_to_timestamp(F.col("_time_text"))).alias("event_ts"),
+        F.when(F.col("_a1_present"), a1).otherwise(F.lit(0).cast("bigint")).alias("_a1"),
+        F.when(F.col("_a2_present"), a2).otherwise(F.lit(0).cast("bigint")).alias("_a2"),
+    )
+    bad_number = (F.col("_a1_present") & F.col("_a1").isNull()) | (
+        is_data & F.col("_a2_present") & F.col("_a2").isNull())
+    missing = (~F.coalesce(F.col("_msisdn_is_text"), F.lit(False))
+               | (F.coalesce(F.col("msisdn"), F.lit("")) == "")
+               | ~F.col("_time_present") | (F.coalesce(F.col("_time_text"), F.lit("")) == ""))
     reason = (
         F.when(F.col("is_duplicate"), F.lit("duplicate"))
         .when(F.col("route").isNull(), F.lit("unknown_topic"))
-        .when(~is_object(F.col("_j")), F.lit("bad_json"))
-        .when(pick(bad_data_amount, bad_voice_amount), F.lit("bad_number"))
-        .when(~msisdn_ok | ~time_present | (F.coalesce(time_text, F.lit("")) == ""), F.lit("missing_field"))
-        .when(event_ts.isNull(), F.lit("bad_time"))
-        .when(type_present & ~type_is_text, F.lit("bad_type"))
+        .when(~F.col("_obj"), F.lit("bad_json"))
+        .when(bad_number, F.lit("bad_number"))
+        .when(missing, F.lit("missing_field"))
+        .when(F.col("event_ts").isNull(), F.lit("bad_time"))
+        .when(F.col("_type_present") & ~F.coalesce(F.col("_type_type") == "STRING", F.lit(False)), F.lit("bad_type"))
     )
-    usage_type = pick(
-        F.when(type_present, text_of("_j", "$.data_type")).otherwise(F.lit("unknown")),
-        F.when(type_present, text_of("_j", "$.call_type")).otherwise(F.lit("voice")),
-    )
-    return df.select(
-        "topic", "partition", "offset", "received_at", "route", "is_duplicate",
+    type_text = F.when(F.col("_type_present"), F.col("_type_text")).otherwise(
+        F.when(is_data, F.lit("unknown")).otherwise(F.lit("voice")))
+    return evaluate_once(checked.select(
+        *keys,
         reason.alias("reason"),
-        text_of("_j", "$.msisdn").alias("msisdn"),
-        event_ts.alias("event_ts"),
-        usage_type.alias("type_text"),
-        F.when(is_data, data_amounts["up_bytes"]).alias("up_bytes"),
-        F.when(is_data, data_amounts["down_bytes"]).alias("down_bytes"),
-        F.when(~is_data, voice_amounts["call_duration_sec"]).alias("call_duration_sec"),
-        text_of("_j", "$.tower_id").alias("tower_id"),
-    )
+        "msisdn",
+        "event_ts",
+        type_text.alias("type_text"),
+        F.when(is_data, F.col("_a1")).alias("up_bytes"),
+        F.when(is_data, F.col("_a2")).alias("down_bytes"),
+        F.when(~is_data, F.col("_a1")).alias("call_duration_sec"),
+        "tower_id",
+    ), ["reason", "msisdn", "event_ts", "type_text", "up_bytes", "down_bytes", "call_duration_sec", "tower_id"])
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -93,7 +93,14 @@ def tower_runs(cdr: DataFrame, max_gap_seconds: int | None = DEFAULT_MAX_GAP_SEC
         F.coalesce(F.sum("_slice_total").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("msisdn", "_slice", "_first_start", "_runs_before")
 
-    joined = flagged.join(slices, ["msisdn", "_slice"], "inner")
+    # Null-safe keys add no inferred filters, so both sides keep the same events subtree and
+    # Spark reuses its shuffle instead of scanning and parsing the events twice.
+    slices = slices.withColumnRenamed("msisdn", "_s_msisdn").withColumnRenamed("_slice", "_s_slice")
+    joined = flagged.join(
+        slices,
+        F.col("msisdn").eqNullSafe(F.col("_s_msisdn")) & F.col("_slice").eqNullSafe(F.col("_s_slice")),
+        "inner",
+    )
     run_id = (F.col("_runs_before") + F.col("_first_start") + F.col("_inner_starts_so_far")).cast("bigint")
     return joined.select("msisdn", "event_ts", "tower_id", run_id.alias("run_id"))
 

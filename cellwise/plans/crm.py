@@ -11,8 +11,10 @@ from cellwise.sources import sinks
 from cellwise.sources.tables import read_table
 
 
-def changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cdc.decode_cdc(read_table(spark, base_dir, "crm_log"))[0]
+def changes(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame:
+    """Decoded changes; ``dedup=False`` keeps redelivered copies, which replicas ignore anyway
+    (a copy has the same log position as its original), saving a shuffle of raw messages."""
+    return cdc.decode_cdc(read_table(spark, base_dir, "crm_log"), dedup=dedup)[0]
 
 
 def decode_cdc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,23 +23,23 @@ def decode_cdc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cdc_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cdc.replica(changes(spark, base_dir), cdc.ACCOUNTS)
+    return cdc.replica(changes(spark, base_dir, dedup=False), cdc.ACCOUNTS)
 
 
 def cdc_accounts_literal(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cdc.replica(changes(spark, base_dir), cdc.ACCOUNTS, deletes="ignore")
+    return cdc.replica(changes(spark, base_dir, dedup=False), cdc.ACCOUNTS, deletes="ignore")
 
 
 def cdc_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cdc.replica(changes(spark, base_dir), cdc.ADDRESSES)
+    return cdc.replica(changes(spark, base_dir, dedup=False), cdc.ADDRESSES)
 
 
 def cdc_devices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cdc.replica(changes(spark, base_dir), cdc.DEVICES)
+    return cdc.replica(changes(spark, base_dir, dedup=False), cdc.DEVICES)
 
 
 def replicas(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    ch = changes(spark, base_dir)
+    ch = changes(spark, base_dir, dedup=False)
     return {name: cdc.replica(ch, spec) for name, spec in cdc.REPLICAS.items()}
 
 
