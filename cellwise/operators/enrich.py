@@ -34,4 +34,5 @@ def enrich_devices(hourly: DataFrame, dimensions: DataFrame, devices: DataFrame)
 
 def enrich_fx(hourly: DataFrame, rates: DataFrame) -> DataFrame:
     """Left join to the rates of exactly the same hour; no as-of fill, no conversion."""
-    return hourly.join(rates.select("hour_start", "rates"), "hour_start", "left")
+    joined = hourly.join(rates.select("hour_start", "rates"), "hour_start", "left")
+    return joined.select(*hourly.columns, "rates")

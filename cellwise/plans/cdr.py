@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.functions.text import floor_to_seconds, format_micros
+from cellwise.functions.text import floor_to_seconds, format_micros, is_complete_csv
 from cellwise.operators import daily as daily_ops
 from cellwise.operators import drops, sessions, usage
 from cellwise.session import run_folder
@@ -183,19 +183,19 @@ def run_file_ingest(spark: SparkSession, data_drops: DataFrame, voice_drops: Dat
     folder: no file is taken twice or skipped. Returns this run's published messages.
     """
     recorded = _read_or_empty(spark, f"{out_dir}/manifest", manifest.schema)
-    taken = manifest.select("file_path").unionByName(recorded.select("file_path"))
-    new_files = drops.ingest_new_files(data_drops, voice_drops, taken)
+    taken = manifest.select("file_path").unionByName(recorded.select("file_path")).distinct()
     batch = _next_batch(spark, f"{out_dir}/manifest")
-    new_paths = new_files.select("file_path")
-    messages = drops.file_messages(
-        data_drops.join(new_paths, "file_path", "left_semi"),
-        voice_drops.join(new_paths, "file_path", "left_semi"),
-    )
+    # One pass over the lines: complete files not yet taken (the manifest is file-sized, so
+    # adaptive execution can broadcast it).
+    lines = drops.file_messages(data_drops, voice_drops).filter(is_complete_csv(F.col("file_path")))
+    messages = lines.join(taken, "file_path", "left_anti")
     batch_path = f"{out_dir}/messages/batch={batch}"
     sinks.overwrite_parquet(messages.select("file_path", "topic", "key", "value"), batch_path)
-    sinks.overwrite_parquet(new_paths.withColumn("ingested_at", F.current_timestamp()),
+    published = spark.read.parquet(batch_path)
+    # The manifest records exactly the files whose lines were written above.
+    sinks.overwrite_parquet(published.select("file_path").distinct().withColumn("ingested_at", F.current_timestamp()),
                             f"{out_dir}/manifest/batch={batch}")
-    return spark.read.parquet(batch_path)
+    return published
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
