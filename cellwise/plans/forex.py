@@ -26,6 +26,12 @@ def decode_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ticks(spark, base_dir)
 
 
+def tick_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quote messages that decoding rejects, one per offset, with the first failing reason:
+    bad_json, missing_field, bad_time, bad_pair or bad_price."""
+    return forex.decode_ticks(read_table(spark, base_dir, "tick_log"))[1]
+
+
 def ticks_to_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices(spark, base_dir)
 

@@ -85,6 +85,11 @@ def usage_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.usage_lookup(v, daily_usage_table(spark, base_dir))
 
 
+def request_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage requests that fail validation, with their status, reported apart from the answers."""
+    return lookup.rejected_requests(lookup.validate_requests(read_table(spark, base_dir, "usage_requests")))
+
+
 def usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     v = lookup.validate_requests(read_table(spark, base_dir, "usage_requests"))
     return lookup.usage_report(v, daily_usage_table(spark, base_dir))

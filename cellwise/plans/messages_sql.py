@@ -199,6 +199,11 @@ SELECT request_id, status,
 FROM labelled
 """
 
+REQUEST_REJECTIONS_SQL = f"""
+WITH {VALIDATED_CTE}
+SELECT request_id, msisdn, start_time, end_time, status FROM labelled WHERE status <> 'ok'
+"""
+
 USAGE_LOOKUP_SQL = f"""
 WITH {DAILY_TOTALS_CTE}, {VALIDATED_CTE}
 SELECT l.request_id, d.msisdn, d.date, d.usage_type, d.total_up_bytes, d.total_down_bytes, d.total_call_seconds

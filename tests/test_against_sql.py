@@ -50,6 +50,7 @@ CASES = {
     "categorize_usage": (messages.categorize_usage, messages_sql.CATEGORIZE_USAGE_SQL),
     "validate_requests": (messages.validate_requests, messages_sql.VALIDATE_REQUESTS_SQL),
     "usage_lookup": (messages.usage_lookup, messages_sql.USAGE_LOOKUP_SQL),
+    "request_rejections": (messages.request_rejections, messages_sql.REQUEST_REJECTIONS_SQL),
     "decode_cdc": (crm.decode_cdc, crm_sql.DECODE_CDC_SQL),
     "cdc_accounts": (crm.cdc_accounts, crm_sql.CDC_ACCOUNTS_SQL),
     "cdc_accounts_literal": (crm.cdc_accounts_literal, crm_sql.CDC_ACCOUNTS_LITERAL_SQL),
