@@ -68,6 +68,23 @@ def usage_lookup(validated: DataFrame, daily: DataFrame) -> DataFrame:
                          "total_down_bytes", "total_call_seconds")
 
 
+def usage_for_subscriber(daily: DataFrame, msisdn: str, start_time: str, end_time: str) -> DataFrame:
+    """One lookup: a subscriber's daily rows between the days of two 'yyyyMMddHHmmss' bounds.
+
+    The bounds are validated as a one-row request first (raising ValueError with the status
+    when they fail). The conditions are plain comparisons on the table's own columns, so on a
+    stored daily table they reach the Parquet scan as pushed filters.
+    """
+    spark = daily.sparkSession
+    checked = validate_requests(spark.createDataFrame(
+        [(0, msisdn, start_time, end_time)], "request_id bigint, msisdn string, start_time string, end_time string"
+    )).first()
+    if checked.status != "ok":
+        raise ValueError(f"invalid usage request: {checked.status}")
+    return daily.filter((F.col("msisdn") == F.lit(msisdn))
+                        & F.col("date").between(F.lit(checked.start_date), F.lit(checked.end_date)))
+
+
 def categorize_usage(daily: DataFrame) -> DataFrame:
     """Each daily row as a call in seconds or data in bytes, in the response's shape."""
     is_call = F.lower(F.col("usage_type")).isin(*CALL_USAGE_TYPES)

@@ -512,6 +512,36 @@ def test_plans_have_no_cartesian_product_and_prune_columns(spark, small_dir):
     assert "website_url" not in summary_plan and "ip_address" not in summary_plan
 
 
+def test_single_lookup_filter_reaches_the_scan(spark, small_dir):
+    from cellwise.plans import messages as plans
+    from cellwise.session import run_folder
+
+    path = f"{run_folder(spark, 'lookup-test')}/daily_usage"
+    plans.daily_usage(spark, small_dir).write.parquet(path)
+    daily_table = spark.read.parquet(path)
+    some = daily_table.select("msisdn", "date").first()
+    day = some.date.strftime("%Y%m%d")
+    found = lookup.usage_for_subscriber(daily_table, some.msisdn, day + "120000", day + "130000")
+    assert found.count() >= 1 and found.filter(F.col("msisdn") != some.msisdn).count() == 0
+    scan = [line for line in _plan(found).splitlines() if "FileScan" in line][0]
+    assert "EqualTo(msisdn," in scan and "GreaterThanOrEqual(date," in scan
+    with pytest.raises(ValueError):
+        lookup.usage_for_subscriber(daily_table, some.msisdn, "2024-01-01", day + "130000")
+
+
+QUICK_RESULTS = ["unify_cdr", "cdr_summary", "cdr_summary_multi", "tower_runs", "hourly_usage", "running_balance",
+                 "dedup_offsets", "decode_cdr_data", "daily_usage", "usage_lookup", "cdc_accounts", "crm_dimensions",
+                 "ohlcv_multi", "fx_indicators", "enrich_users", "enrich_devices"]
+
+
+@pytest.mark.parametrize("name", QUICK_RESULTS)
+def test_no_window_or_sort_runs_on_a_single_partition(spark, small_dir, name):
+    from test_against_sql import CASES
+
+    plan = _plan(CASES[name][0](spark, small_dir))
+    assert "SinglePartition" not in plan and "CartesianProduct" not in plan
+
+
 def test_session_windows_never_partition_by_subscriber_alone(spark, small_dir):
     from cellwise.plans import cdr as plans
 
