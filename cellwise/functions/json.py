@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellwise.functions.text import integer_text_to_long
-
 
 def parse_json_text(text: Column) -> Column:
     """VARIANT of a JSON text, NULL when the text is NULL or not valid JSON."""
@@ -26,14 +24,10 @@ def utf8_text(binary: Column) -> Column:
 
 
 def json_type(variant: Column) -> Column:
-    """Spark name of a variant value's JSON type: STRING, BIGINT, DECIMAL(..), OBJECT<..>, VOID..."""
-    return F.schema_of_variant(variant)
-
+    """Spark name of a variant value's JSON type: STRING, BIGINT, DECIMAL(..), OBJECT<..>, VOID...
 
-def is_object(variant: Column) -> Column:
-    """True when the variant is a JSON object (computes the whole value's type: use on small
-    values, or prefer :func:`is_object_text`)."""
-    return F.coalesce(json_type(variant).startswith("OBJECT"), F.lit(False))
+    It describes the whole value, so use it on single fields, not on large messages."""
+    return F.schema_of_variant(variant)
 
 
 def is_object_text(text: Column, variant: Column) -> Column:
@@ -48,24 +42,6 @@ def scalar_text(variant: Column) -> Column:
 
 
 def field_of(variant_col_name: str, path: str) -> Column:
-    """The variant at a JSON path of a named variant column; SQL NULL when the path is absent."""
+    """The variant at a JSON path of a named variant column; SQL NULL when the path is absent
+    and a variant null when the key holds JSON null."""
     return F.try_variant_get(F.col(variant_col_name), path, "variant")
-
-
-def has_field(variant_col_name: str, path: str) -> Column:
-    """True when the key exists, even if its value is JSON null."""
-    return field_of(variant_col_name, path).isNotNull()
-
-
-def is_json_string(variant_col_name: str, path: str) -> Column:
-    return F.coalesce(json_type(field_of(variant_col_name, path)) == "STRING", F.lit(False))
-
-
-def text_of(variant_col_name: str, path: str) -> Column:
-    """Text of a scalar JSON value (a string as is, a number as written); NULL for JSON null."""
-    return F.try_variant_get(F.col(variant_col_name), path, "string")
-
-
-def long_of(variant_col_name: str, path: str) -> Column:
-    """A JSON integer or integer text as a long; NULL for anything else."""
-    return integer_text_to_long(text_of(variant_col_name, path))

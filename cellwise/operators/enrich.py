@@ -9,9 +9,6 @@ hour, is a broadcast candidate, and only behind a size check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-HOURLY_COLUMNS = ["msisdn", "hour_start", "hour_cost_zar", "hour_voice_seconds", "hour_data_bytes"]
 
 
 def enrich_users(hourly: DataFrame, dimensions: DataFrame) -> DataFrame:
