@@ -1,14 +1,15 @@
 """FX quotes: decoding, candles, hourly rate table and technical indicators.
 
 Candles are grouped aggregates, so a pair holding most of the quotes is combined map-side.
-Indicators run over candles, whose count per pair is bounded by time span / candle width,
-not by the number of quotes.
-
-The EMA is a recursion over bars. Instead of one pandas task per pair, the series is cut
-into chunks of at most ``EMA_CHUNK_BARS`` bars. Within a chunk the EMA from a zero seed is a
-closed-form running sum (a bounded window per chunk); across chunks the seed is carried by
-folding each earlier chunk's affine map ``y -> (1-a)^m * y + b`` over one row per chunk.
-Everything stays in JVM-side window functions and a small join.
+Indicators never put a pair's whole series in one task: bars are numbered per pair in two
+levels (inside time chunks of at most ``EMA_CHUNK_BARS`` bars, plus the bars of earlier
+chunks), the previous close comes from a join on (pair, bar - 1), and the ATR from each bar
+lending its true range to the next n - 1 bars, grouped by the receiving bar.
+
+The EMA is a recursion over bars. Within a chunk the EMA from a zero seed is a closed-form
+running sum (a bounded window per chunk); across chunks the seed is carried by folding each
+earlier chunk's affine map ``y -> (1-a)^m * y + b`` over one row per chunk. Everything stays
+in JVM-side window functions and joins.
 """
 
 from __future__ import annotations
@@ -180,42 +181,85 @@ def fx_hourly_rates(hourly_candles: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("pair", "close"))).alias("rates"))
 
 
-def true_range(candles: DataFrame) -> DataFrame:
-    """Largest of high - low and the distances of high and low from the previous close.
+def _chunked(candles: DataFrame, bar_seconds: int, chunk_bars: int) -> DataFrame:
+    """Add ``_chunk`` (a span of ``chunk_bars`` bar widths of time) and ``_k``, the bar's
+    position inside its pair-chunk. Each window partition is one pair-chunk."""
+    if "_k" in candles.columns:
+        return candles
+    chunk_seconds = int(bar_seconds) * int(chunk_bars)
+    secs = F.unix_seconds(F.col("window_start"))
+    numbered = candles.withColumn(
+        "_chunk", ((secs - F.pmod(secs, F.lit(chunk_seconds))) / F.lit(chunk_seconds)).cast("bigint"))
+    return numbered.withColumn(
+        "_k", F.row_number().over(Window.partitionBy("pair", "_chunk").orderBy("window_start")) - 1)
+
 
-    The first candle of a pair has high - low.
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys written null-safe: no inferred filters, so a right side derived
+    from the left keeps the same subtree and its shuffle is reused."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def number_bars(candles: DataFrame, bar_seconds: int = 60, chunk_bars: int = EMA_CHUNK_BARS) -> DataFrame:
+    """Add ``_bar``, the candle's position in its pair's whole series (from 0).
+
+    Counted in two levels: the position inside its pair-chunk, plus the bars of all earlier
+    chunks from a window over one row per pair-chunk. No task holds a pair's whole series.
     """
-    w = Window.partitionBy("pair").orderBy("window_start")
-    prev_close = F.lag("close").over(w)
+    numbered = _chunked(candles, bar_seconds, chunk_bars)
+    counts = numbered.groupBy("pair", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("pair").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("pair", "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return _join_on_keys(numbered, counts, ["pair", "_chunk"]).withColumn(
+        "_bar", F.col("_before") + F.col("_k")).drop("_before")
+
+
+def _with_true_range(numbered: DataFrame) -> DataFrame:
+    previous = numbered.select("pair", (F.col("_bar") + 1).alias("_bar"), F.col("close").alias("_prev_close"))
+    joined = _join_on_keys(numbered, previous, ["pair", "_bar"], "left")
+    prev_close = F.col("_prev_close")
     tr = F.when(prev_close.isNull(), F.col("high") - F.col("low")).otherwise(
         F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev_close),
                    F.abs(F.col("low") - prev_close)))
-    return candles.withColumn("true_range", tr)
+    return joined.withColumn("true_range", tr).drop("_prev_close")
 
 
-def atr(ranges: DataFrame, periods: Sequence[int] = ATR_PERIODS) -> DataFrame:
-    """Simple mean of true range over the current and up to n-1 preceding candles (no NULLs)."""
-    base = Window.partitionBy("pair").orderBy("window_start")
-    out = ranges
-    for n in periods:
-        out = out.withColumn(f"atr{n}", F.avg("true_range").over(base.rowsBetween(1 - n, 0)))
-    return out
+def _with_atr(ranges: DataFrame, periods: Sequence[int]) -> DataFrame:
+    # Each bar lends its true range to itself and the next n-1 bars; the averages are grouped
+    # by the receiving bar, so every group holds at most max(periods) values.
+    span = max(periods)
+    lent = ranges.select("pair", "_bar", "true_range",
+                         F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_d"))
+    lent = lent.select("pair", (F.col("_bar") + F.col("_d")).alias("_bar"), "_d", "true_range")
+    means = lent.groupBy("pair", "_bar").agg(
+        *[F.avg(F.when(F.col("_d") < n, F.col("true_range"))).alias(f"atr{n}") for n in periods])
+    return _join_on_keys(ranges, means, ["pair", "_bar"])
 
 
-def ema(candles: DataFrame, spans: Sequence[int] = EMA_SPANS, value: str = "open",
-        bar_seconds: int = 60, chunk_bars: int = EMA_CHUNK_BARS) -> DataFrame:
-    """Exponential moving averages of ``value`` per pair, counting bars, not elapsed time.
+def _drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
-    With a = 2 / (span + 1): ema[0] = x[0], ema[i] = a * x[i] + (1 - a) * ema[i-1].
-    ``bar_seconds`` is the candle width; chunks span ``chunk_bars`` bar widths of time, so a
-    chunk holds at most that many bars and every window partition is one pair-chunk.
+
+def true_range(candles: DataFrame, bar_seconds: int = 60) -> DataFrame:
+    """Largest of high - low and the distances of high and low from the previous close.
+
+    The previous candle is the pair's preceding bar however far back; the first candle of a
+    pair has high - low. The previous bar is found by a join on (pair, bar number).
     """
-    chunk_seconds = int(bar_seconds) * int(chunk_bars)
-    secs = F.unix_seconds(F.col("window_start"))
-    numbered = candles.withColumn("_chunk", (secs - F.pmod(secs, F.lit(chunk_seconds))) / F.lit(chunk_seconds))
-    numbered = numbered.withColumn("_chunk", F.col("_chunk").cast("bigint"))
-    numbered = numbered.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("pair", "_chunk").orderBy("window_start")) - 1)
+    return _drop_helpers(_with_true_range(number_bars(candles, bar_seconds)))
+
+
+def atr(ranges: DataFrame, periods: Sequence[int] = ATR_PERIODS, bar_seconds: int = 60) -> DataFrame:
+    """Simple mean of true range over the current and up to n-1 preceding candles (no NULLs)."""
+    numbered = ranges if "_bar" in ranges.columns else number_bars(ranges, bar_seconds)
+    return _drop_helpers(_with_atr(numbered, periods))
+
+
+def _with_ema(numbered: DataFrame, spans: Sequence[int], value: str) -> DataFrame:
     in_chunk = (Window.partitionBy("pair", "_chunk").orderBy("_k")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = F.col(value)
@@ -226,7 +270,7 @@ def ema(candles: DataFrame, spans: Sequence[int] = EMA_SPANS, value: str = "open
         numbered = numbered.withColumn(
             f"_local{span}",
             F.pow(F.lit(q), F.col("_k")) * F.sum(F.lit(a) * x * F.pow(F.lit(q), -F.col("_k"))).over(in_chunk))
-    # One row per chunk: its bar count, its last local value per span, and the series' first value.
+    # One row per chunk: its bar count, its last local value per span, and its first value.
     chunk_aggs = [F.max("_k").alias("_last_k")]
     chunk_aggs += [F.max_by(f"_local{span}", "_k").alias(f"_end{span}") for span in spans]
     chunk_aggs.append(F.min_by(x, "_k").alias("_first_x"))
@@ -244,20 +288,30 @@ def ema(candles: DataFrame, spans: Sequence[int] = EMA_SPANS, value: str = "open
             f"_seed{span}",
             F.aggregate(maps, F.col("_x0"), lambda acc, e: F.pow(F.lit(q), e["m"]) * acc + e["b"]))
     seeds = seeds.select("pair", "_chunk", *[f"_seed{s}" for s in spans])
-    # Null-safe keys add no inferred filters, so both sides share one shuffle of the candles.
-    seeds = seeds.withColumnRenamed("pair", "_s_pair").withColumnRenamed("_chunk", "_s_chunk")
-    joined = numbered.join(
-        seeds, F.col("pair").eqNullSafe(F.col("_s_pair")) & F.col("_chunk").eqNullSafe(F.col("_s_chunk")), "inner")
+    joined = _join_on_keys(numbered, seeds, ["pair", "_chunk"])
     for span in spans:
         q = 1.0 - 2.0 / (span + 1)
         joined = joined.withColumn(
             f"ema{span}", F.pow(F.lit(q), F.col("_k") + 1) * F.col(f"_seed{span}") + F.col(f"_local{span}"))
-    helper = [c for c in joined.columns if c.startswith("_")]
-    return joined.drop(*helper)
+    return joined.drop(*[c for c in joined.columns if c.startswith(("_local", "_seed"))])
 
 
-def fx_indicators(candles: DataFrame) -> DataFrame:
-    """One-minute candles with ema8, ema21 (of the open), atr8 and atr21."""
-    with_ema = ema(candles)
-    with_atr = atr(true_range(with_ema))
+def ema(candles: DataFrame, spans: Sequence[int] = EMA_SPANS, value: str = "open",
+        bar_seconds: int = 60, chunk_bars: int = EMA_CHUNK_BARS) -> DataFrame:
+    """Exponential moving averages of ``value`` per pair, counting bars, not elapsed time.
+
+    With a = 2 / (span + 1): ema[0] = x[0], ema[i] = a * x[i] + (1 - a) * ema[i-1].
+    ``bar_seconds`` is the candle width; chunks span ``chunk_bars`` bar widths of time, so a
+    chunk holds at most that many bars and every window partition is one pair-chunk.
+    """
+    return _drop_helpers(_with_ema(_chunked(candles, bar_seconds, chunk_bars), spans, value))
+
+
+def fx_indicators(candles: DataFrame, bar_seconds: int = 60) -> DataFrame:
+    """One-minute candles with ema8, ema21 (of the open), atr8 and atr21.
+
+    The bars are numbered once; the EMA, true range and ATR all work from that numbering.
+    """
+    numbered = number_bars(candles, bar_seconds)
+    with_atr = _with_atr(_with_true_range(_with_ema(numbered, EMA_SPANS, "open")), ATR_PERIODS)
     return with_atr.select(*CANDLE_COLUMNS, "ema8", "ema21", "atr8", "atr21")
