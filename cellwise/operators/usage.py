@@ -113,9 +113,20 @@ def hourly_usage(cdr: DataFrame, tariff: Tariff = DECIMAL_TARIFF) -> DataFrame:
 def running_balance(hourly: DataFrame) -> DataFrame:
     """Cumulative spend per subscriber over their hours; no opening balance, no reset.
 
-    The window holds one row per subscriber-hour, so its partition size is bounded by the
-    time span, not by the subscriber's event count.
+    Computed in two levels so no task holds a subscriber's whole history: a running sum
+    inside each (subscriber, day), plus the spend of all earlier days from a window over one
+    row per subscriber-day, joined back on the same keys.
     """
-    w = (Window.partitionBy("msisdn").orderBy("hour_start")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return hourly.withColumn("running_balance_zar", F.sum("hour_cost_zar").over(w))
+    day = floor_to_seconds(F.col("hour_start"), 86400)
+    in_day = (Window.partitionBy("msisdn", "_day").orderBy("hour_start")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hours = hourly.withColumn("_day", day).withColumn("_in_day", F.sum("hour_cost_zar").over(in_day))
+    days = hours.groupBy("msisdn", "_day").agg(F.sum("hour_cost_zar").alias("_day_total"))
+    earlier = Window.partitionBy("msisdn").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("msisdn").alias("_d_msisdn"), F.col("_day").alias("_d_day"),
+                       F.coalesce(F.sum("_day_total").over(earlier), F.lit(0.0)).alias("_before"))
+    # Null-safe keys add no inferred filters, so both sides share one shuffle of the hours.
+    joined = hours.join(days, F.col("msisdn").eqNullSafe(F.col("_d_msisdn"))
+                        & F.col("_day").eqNullSafe(F.col("_d_day")), "inner")
+    balance = F.col("_before") + F.col("_in_day")
+    return joined.select(*hourly.columns, balance.alias("running_balance_zar"))

@@ -132,6 +132,22 @@ def test_tariffs(spark):
     assert math.isclose(row.per_second, 1 / 60, rel_tol=1e-12)
 
 
+def test_last_balance_equals_total_spend(spark, odd_dir):
+    from cellwise.plans import cdr as plans
+
+    balances = plans.running_balance(spark, odd_dir)
+    last = balances.groupBy("msisdn").agg(F.max_by("running_balance_zar", "hour_start").alias("last"),
+                                          F.sum("hour_cost_zar").alias("total"))
+    bad = last.filter(F.abs(F.col("last") - F.col("total")) > 1e-9 * F.greatest(F.abs("total"), F.lit(1.0)))
+    assert bad.count() == 0
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("msisdn").orderBy("hour_start")
+    drops_in_balance = balances.withColumn("prev", F.lag("running_balance_zar").over(w)).filter(
+        F.col("prev") > F.col("running_balance_zar") + 1e-9)
+    assert drops_in_balance.count() == 0
+
+
 def test_hour_with_only_unknown_call_durations(spark):
     df = cdr_rows(spark, [(ts("2024-01-01 10:05:00"), "a", "voice", "voice", None, None, "T1")])
     r = usage.hourly_usage(df).first()
