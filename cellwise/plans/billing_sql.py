@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment joins and the billing job."""
+"""DuckDB statements of the enrichment joins and the billing job."""
 
 from cellwise.plans.cdr_sql import HOURLY_USAGE_SQL, RUNNING_BALANCE_SQL
 from cellwise.plans.crm_sql import CDC_DEVICES_SQL, CRM_DIMENSIONS_SQL

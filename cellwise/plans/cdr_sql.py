@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CDR-drop results, over the raw tables as views.
+"""DuckDB statements of the CDR-drop results, over the raw tables as views.
 
 Each constant states one result independently of the Spark code, for tests that compare the
 two. The shared CTE ``UNIFIED_CDR_CTE`` builds the unified CDR table.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CRM replication results.
+"""DuckDB statements of the CRM replication results.
 
 ``CHANGES_CTE`` unwraps each distinct message of the change log (bare or under ``payload``);
 replicas keep each key's last change by offset and drop keys whose last change is a delete.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the FX results: decoded ticks, candles and indicators.
+"""DuckDB statements of the FX results: decoded ticks, candles and indicators.
 
 The EMA is stated directly as its recursion, folded over each candle's full history with
 ``list_reduce`` (whose first element seeds the fold, so ema[0] = open[0]).

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CDR message-log and usage-lookup results.
+"""DuckDB statements of the CDR message-log and usage-lookup results.
 
 ``CLASSIFIED_CTE`` states the per-receipt rules independently of the Spark code: offset dedup
 by receive order, routing by topic, JSON decoding and the ordered reject reasons.

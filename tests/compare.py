@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Compare a Spark result with the result of a DuckDB statement as multisets of rows."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def _close(a, b, rel: float, abs_tol: float) -> bool:
 def compare(spark_df, con, sql: str, columns=None, rel: float = 1e-9, abs_tol: float = 1e-9,
             ignore=("last_updated", "cdc_timestamp", "loaded_at")):
     """Return (ok, message). Rows match on their non-float values exactly and on floats within
-    a tolerance. Columns default to the reference's columns minus load times."""
+    a tolerance. Columns default to the statement's columns minus load times."""
     ref_cols = con.sql(sql).columns
     cols = [c for c in (columns or ref_cols) if c not in ignore]
     a = [tuple(_norm(v, 12) for v in r) for r in spark_rows(spark_df, cols)]

@@ -15,7 +15,7 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["TZ"] = "UTC"
 time.tzset()
-# Python workers inherit the path, so functions shipped by reference import cleanly.
+# Python workers inherit the path, so functions pickled by module path import cleanly.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
 for p in (REPO, os.path.join(REPO, "tests")):
     if p not in sys.path:

@@ -82,14 +82,14 @@ def odd_con(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, odd_con, name):
+def test_matches_duckdb_statement_on_odd_tables(spark, odd_dir, odd_con, name):
     query, sql = CASES[name]
     ok, message = compare(query(spark, odd_dir), odd_con, sql)
     assert ok, message
 
 
 @pytest.mark.parametrize("name", ["unify_cdr", "daily_usage", "cdc_accounts", "fx_indicators", "billing_job"])
-def test_matches_reference_sql_at_small_scale(spark, small_dir, name):
+def test_matches_duckdb_statement_at_small_scale(spark, small_dir, name):
     query, sql = CASES[name]
     ok, message = compare(query(spark, small_dir), duckdb_with_tables(small_dir), sql)
     assert ok, message
