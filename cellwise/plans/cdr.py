@@ -198,6 +198,15 @@ def run_file_ingest(spark: SparkSession, data_drops: DataFrame, voice_drops: Dat
     return published
 
 
+def read_published(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Messages of the committed ingest batches only (a batch commits with its manifest), so
+    a batch left half-written by a stopped run is never read."""
+    done = list_batches(spark, f"{out_dir}/manifest")
+    if not done:
+        return None
+    return spark.read.parquet(*[f"{out_dir}/messages/batch={b}" for b in done])
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.parquet(path).select("file_path")

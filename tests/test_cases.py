@@ -466,7 +466,7 @@ def test_file_ingest_takes_each_file_once_across_reruns(spark, small_dir):
     first = plans.run_file_ingest(spark, data, voice, manifest, out)
     assert first.count() == expected
     assert plans.run_file_ingest(spark, data, voice, manifest, out).count() == 0
-    assert spark.read.parquet(f"{out}/messages").count() == expected
+    assert plans.read_published(spark, out).count() == expected
 
 
 def test_read_drop_csv_keeps_text_and_file_paths(spark):
