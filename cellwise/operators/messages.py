@@ -31,7 +31,8 @@ DATA_TOPICS = ("cdr_data", "cdr-data")
 VOICE_TOPICS = ("cdr_voice", "cdr-voice")
 CDR_TOPICS = DATA_TOPICS + VOICE_TOPICS
 
-DEDUP_SLICE_SECONDS = 3600
+# Receive-time slice of the two-level offset dedup: the most one task holds of a partition.
+DEDUP_SLICE_SECONDS = 900
 
 
 def route_of(topic: Column, data_topics: Sequence[str] = DATA_TOPICS,
@@ -53,9 +54,9 @@ def with_offset_dedup(log: DataFrame, order_col: str = "received_at",
     (topic, partition).
 
     The running maximum is computed in two levels so that no task holds a whole partition's
-    history: within each (topic, partition, hour of receipt) a window gives the maximum of
-    the earlier receipts of that hour, and a window over one row per (topic, partition, hour)
-    gives the maximum of all earlier hours.
+    history: within each (topic, partition, slice of receive time) a window gives the maximum
+    of the earlier receipts of that slice, and a window over one row per (topic, partition,
+    slice) gives the maximum of all earlier slices.
     """
     keys = ["topic", "partition"]
     sliced = log.withColumn("_slice", floor_to_seconds(F.col(order_col), slice_seconds))

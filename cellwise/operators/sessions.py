@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from cellwise.functions.text import floor_to_seconds
 
 DEFAULT_MAX_GAP_SECONDS = 1800
-DEFAULT_SLICE_SECONDS = 3600
+# Event-time slice of the two-level sessionisation: the most one task holds of a subscriber.
+DEFAULT_SLICE_SECONDS = 900
 
 
 def _starts_run(prev_tower: Column, prev_secs: Column, tower: Column, secs: Column,
