@@ -115,6 +115,15 @@ def decode_cdc(log: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame
     return changes, quarantine
 
 
+def quarantine_rows(changes: DataFrame, unparsable: DataFrame) -> DataFrame:
+    """Messages never applied to a replica: unparsable values, and parsable events of tables
+    that are not replicated (reason 'unknown_table')."""
+    unknown = changes.filter(~F.col("table_name").isin(*REPLICAS) | F.col("table_name").isNull()).select(
+        "topic", "partition", "offset", F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("string").alias("value_text"), F.lit("unknown_table").alias("reason"))
+    return unparsable.unionByName(unknown)
+
+
 def changes_for(changes: DataFrame, spec: ReplicaSpec) -> DataFrame:
     """Changes of one table in replica shape: key, op, log position and the row's columns.
 

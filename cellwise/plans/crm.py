@@ -52,18 +52,10 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.table_counts(replicas(spark, base_dir))
 
 
-def quarantine_rows(decoded: DataFrame, unparsable: DataFrame) -> DataFrame:
-    """Unparsable values, and parsable events of tables that are not replicated."""
-    unknown = decoded.filter(~F.col("table_name").isin(*cdc.REPLICAS) | F.col("table_name").isNull()).select(
-        "topic", "partition", "offset", F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("string").alias("value_text"), F.lit("unknown_table").alias("reason"))
-    return unparsable.unionByName(unknown)
-
-
 def cdc_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """CRM change messages that are never applied: unparsable values and unknown tables."""
     decoded, unparsable = cdc.decode_cdc(read_table(spark, base_dir, "crm_log"))
-    return quarantine_rows(decoded, unparsable).select("topic", "partition", "offset", "reason")
+    return cdc.quarantine_rows(decoded, unparsable).select("topic", "partition", "offset", "reason")
 
 
 def run_cdc_replication(spark: SparkSession, crm_log: DataFrame, out_dir: str) -> dict[str, DataFrame]:
@@ -75,7 +67,7 @@ def run_cdc_replication(spark: SparkSession, crm_log: DataFrame, out_dir: str) -
     decoded, unparsable = cdc.decode_cdc(crm_log)
     # Decode the log once; the three replicas and the quarantine read the decoded table.
     decoded = sinks.materialize(spark, decoded, f"{out_dir}/changes")
-    sinks.overwrite_parquet(quarantine_rows(decoded, unparsable), f"{out_dir}/quarantine")
+    sinks.overwrite_parquet(cdc.quarantine_rows(decoded, unparsable), f"{out_dir}/quarantine")
     written = {}
     for name, spec in cdc.REPLICAS.items():
         written[name] = sinks.materialize(spark, cdc.replica(decoded, spec), f"{out_dir}/{name}")

@@ -75,6 +75,19 @@ def start_cdc_replica(spark: SparkSession, stream: DataFrame, path: str, checkpo
     return trigger.apply(writer).start()
 
 
+def start_cdc_quarantine(stream: DataFrame, path: str, checkpoint: str, dedup_horizon: str = "6 hours",
+                         trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Append the change messages that are never applied (unparsable values, tables that are
+    not replicated) with their reason. Redelivered copies are identical, broker timestamp
+    included, so they are dropped with a watermark-bounded dedup."""
+    deduped = (stream.withWatermark("timestamp", dedup_horizon)
+               .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    changes, unparsable = cdc.decode_cdc(deduped, dedup=False)
+    writer = (cdc.quarantine_rows(changes, unparsable).writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return trigger.apply(writer).start()
+
+
 def read_replica(spark: SparkSession, path: str, spec: cdc.ReplicaSpec) -> DataFrame | None:
     df = replica_table(spark, path, spec).read()
     if df is None:
