@@ -20,7 +20,6 @@ from cellwise.functions.text import (
     integer_text_to_int,
     integer_text_to_long,
     is_complete_csv,
-    is_integer_text,
     kind_of_file,
     time_text_to_timestamp,
 )
@@ -246,37 +245,33 @@ def publish_messages(data_drops: DataFrame, voice_drops: DataFrame) -> DataFrame
     A line is published if its file is a complete '.csv', msisdn is non-empty, its time is
     valid time text and its amounts and tower are integer text. Key is the msisdn; the value
     has tower and amounts as JSON integers and the time as 'yyyy-MM-dd HH:mm:ss.ffffff'.
+    Lines are parsed once, by the same typed-line operators the unified CDR table uses.
     """
     keep_nulls = {"ignoreNullFields": "false"}
 
-    def valid(df: DataFrame, time_col: str, amounts: Sequence[str]) -> Column:
-        ok = (is_complete_csv(F.col("file_path")) & F.col("msisdn").isNotNull() & (F.col("msisdn") != "")
-              & time_text_to_timestamp(F.col(time_col)).isNotNull() & is_integer_text(F.col("tower_id")))
-        for a in amounts:
-            ok = ok & is_integer_text(F.col(a))
-        return ok
+    def with_tower(lines: DataFrame) -> DataFrame:
+        return evaluate_once(lines.withColumn("_tower", integer_text_to_long(F.col("tower_id"))), ["_tower"])
 
-    data = data_drops.filter(valid(data_drops, "event_datetime", ["up_bytes", "down_bytes"])).select(
+    data = with_tower(data_cdr_lines(data_drops)).filter(
+        F.col("_tower").isNotNull() & F.col("up_bytes").isNotNull() & F.col("down_bytes").isNotNull()
+    ).select(
         F.lit("cdr_data").alias("topic"),
         F.encode(F.col("msisdn"), "UTF-8").alias("key"),
         F.to_json(F.struct(
-            "msisdn",
-            integer_text_to_long(F.col("tower_id")).alias("tower_id"),
-            integer_text_to_long(F.col("up_bytes")).alias("up_bytes"),
-            integer_text_to_long(F.col("down_bytes")).alias("down_bytes"),
+            "msisdn", F.col("_tower").alias("tower_id"), "up_bytes", "down_bytes",
             "data_type", "ip_address", "website_url",
-            format_micros(time_text_to_timestamp(F.col("event_datetime"))).alias("event_datetime"),
+            format_micros(F.col("event_ts")).alias("event_datetime"),
         ), keep_nulls).alias("value"),
     )
-    voice = voice_drops.filter(valid(voice_drops, "start_time", ["call_duration_sec"])).select(
+    voice = with_tower(voice_cdr_lines(voice_drops)).filter(
+        F.col("_tower").isNotNull() & F.col("duration_sec").isNotNull()
+    ).select(
         F.lit("cdr_voice").alias("topic"),
         F.encode(F.col("msisdn"), "UTF-8").alias("key"),
         F.to_json(F.struct(
-            "msisdn",
-            integer_text_to_long(F.col("tower_id")).alias("tower_id"),
-            "call_type", "dest_nr",
-            integer_text_to_long(F.col("call_duration_sec")).alias("call_duration_sec"),
-            format_micros(time_text_to_timestamp(F.col("start_time"))).alias("start_time"),
+            "msisdn", F.col("_tower").alias("tower_id"), "call_type", "dest_nr",
+            F.col("duration_sec").alias("call_duration_sec"),
+            format_micros(F.col("event_ts")).alias("start_time"),
         ), keep_nulls).alias("value"),
     )
     return data.unionByName(voice)
