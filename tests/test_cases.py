@@ -565,6 +565,16 @@ def test_single_lookup_filter_reaches_the_scan(spark, small_dir):
         lookup.usage_for_subscriber(daily_table, some.msisdn, "2024-01-01", day + "130000")
 
 
+def test_raw_filters_reach_the_scan(spark, small_dir):
+    from cellwise.plans import cdr as plans
+    from cellwise.plans import messages as message_plans
+
+    topic_scan = [ln for ln in _plan(message_plans.scan_topics(spark, small_dir)).splitlines() if "FileScan" in ln][0]
+    assert "PushedFilters: [" in topic_scan and "In(topic, [" in topic_scan
+    file_scans = [ln for ln in _plan(plans.ingest_new_files(spark, small_dir)).splitlines() if "FileScan" in ln]
+    assert any("StringEndsWith(file_path,.csv)" in ln for ln in file_scans)
+
+
 QUICK_RESULTS = ["unify_cdr", "cdr_summary", "cdr_summary_multi", "tower_runs", "hourly_usage", "running_balance",
                  "dedup_offsets", "decode_cdr_data", "daily_usage", "usage_lookup", "cdc_accounts", "crm_dimensions",
                  "ohlcv_multi", "fx_indicators", "enrich_users", "enrich_devices"]
