@@ -158,6 +158,37 @@ def replica(changes: DataFrame, spec: ReplicaSpec, deletes: str = "apply") -> Da
     return apply_changes(changes_for(changes, spec), spec, deletes)
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Per (table, key) of every replicated table, its last change in (offset, partition)
+    order: op and the 'after' row as a VARIANT. One aggregation serves all replicas; the
+    result passes a generator, so per-table filters above cannot be pushed into (and so
+    repeat) the parse and aggregation below."""
+    relevant = changes.filter(F.col("table_name").isin(*REPLICAS) & F.col("op").isin(*UPSERT_OPS, DELETE_OP))
+    last = relevant.groupBy("table_name", "key_id").agg(F.max_by(
+        F.struct("op", F.try_variant_get(F.col("env"), "$.after", "variant").alias("after")),
+        F.struct("offset", "partition")).alias("_last"))
+    flat = last.select("table_name", "key_id", F.col("_last.op").alias("op"), F.col("_last.after").alias("after"))
+    return evaluate_once(flat, ["table_name", "key_id", "op", "after"])
+
+
+def replica_from_latest(latest: DataFrame, spec: ReplicaSpec) -> DataFrame:
+    """One table's current rows from :func:`latest_changes`: keys whose last change is not a delete."""
+    cols = []
+    for name, dtype in spec.columns:
+        if name == "modified_ts":
+            cols.append(F.timestamp_micros(F.try_variant_get(F.col("after"), "$.modified_ts", "bigint")).alias(name))
+        else:
+            cols.append(F.try_variant_get(F.col("after"), f"$.{name}", dtype.simpleString()).alias(name))
+    current = latest.filter((F.col("table_name") == spec.table) & (F.col("op") != DELETE_OP))
+    return current.select(*cols, F.col("op").alias("cdc_operation"), F.current_timestamp().alias("cdc_timestamp"))
+
+
+def replicas(changes: DataFrame) -> dict[str, DataFrame]:
+    """All current replicas from one pass over the changes."""
+    latest = latest_changes(changes)
+    return {name: replica_from_latest(latest, spec) for name, spec in REPLICAS.items()}
+
+
 def crm_dimensions(accounts: DataFrame, addresses: DataFrame, devices: DataFrame) -> DataFrame:
     """Subscriber dimension keyed by msisdn (the account's phone number as written).
 

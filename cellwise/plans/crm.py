@@ -39,8 +39,7 @@ def cdc_devices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replicas(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    ch = changes(spark, base_dir, dedup=False)
-    return {name: cdc.replica(ch, spec) for name, spec in cdc.REPLICAS.items()}
+    return cdc.replicas(changes(spark, base_dir, dedup=False))
 
 
 def crm_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,9 +67,12 @@ def run_cdc_replication(spark: SparkSession, crm_log: DataFrame, out_dir: str) -
     # Decode the log once; the three replicas and the quarantine read the decoded table.
     decoded = sinks.materialize(spark, decoded, f"{out_dir}/changes")
     sinks.overwrite_parquet(cdc.quarantine_rows(decoded, unparsable), f"{out_dir}/quarantine")
+    # The last change per key, delete markers included, is written once; each replica is a
+    # filter and projection of it.
+    latest = sinks.materialize(spark, cdc.latest_changes(decoded), f"{out_dir}/latest_changes")
     written = {}
     for name, spec in cdc.REPLICAS.items():
-        written[name] = sinks.materialize(spark, cdc.replica(decoded, spec), f"{out_dir}/{name}")
+        written[name] = sinks.materialize(spark, cdc.replica_from_latest(latest, spec), f"{out_dir}/{name}")
     return written
 
 
