@@ -49,7 +49,8 @@ def route_messages(log: DataFrame) -> DataFrame:
 
 
 def with_offset_dedup(log: DataFrame, order_col: str = "received_at",
-                      slice_seconds: int = DEDUP_SLICE_SECONDS) -> DataFrame:
+                      slice_seconds: int = DEDUP_SLICE_SECONDS,
+                      receipts: DataFrame | None = None) -> DataFrame:
     """Add ``is_duplicate``: the offset is at or below an offset received earlier on its
     (topic, partition).
 
@@ -57,17 +58,27 @@ def with_offset_dedup(log: DataFrame, order_col: str = "received_at",
     history: within each (topic, partition, slice of receive time) a window gives the maximum
     of the earlier receipts of that slice, and a window over one row per (topic, partition,
     slice) gives the maximum of all earlier slices.
+
+    ``receipts`` (topic, partition, offset and the order column of the same receipts) feeds
+    the per-slice maxima from a narrow scan when ``log`` carries wide decoded rows; without
+    it they are taken from the windowed rows themselves, so both sides share one shuffle.
     """
     keys = ["topic", "partition"]
     sliced = log.withColumn("_slice", floor_to_seconds(F.col(order_col), slice_seconds))
     in_slice = (Window.partitionBy(*keys, "_slice").orderBy(order_col)
                 .rowsBetween(Window.unboundedPreceding, -1))
     sliced = sliced.withColumn("_prev_in_slice", F.max("offset").over(in_slice))
-    per_slice = sliced.groupBy(*keys, "_slice").agg(F.max("offset").alias("_slice_max"))
+    if receipts is None:
+        per_slice = sliced.groupBy(*keys, "_slice").agg(
+            F.max(F.greatest("offset", "_prev_in_slice")).alias("_slice_max"))
+    else:
+        per_slice = (receipts.withColumn("_slice", floor_to_seconds(F.col(order_col), slice_seconds))
+                     .groupBy(*keys, "_slice").agg(F.max("offset").alias("_slice_max")))
     across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = per_slice.select(*[F.col(k).alias(f"_p_{k}") for k in [*keys, "_slice"]],
                                  F.max("_slice_max").over(across).alias("_prev_slices"))
-    # Null-safe keys add no inferred filters, so both sides share one shuffle of the log.
+    # Null-safe keys add no inferred filters, so a side derived from the other keeps the
+    # same subtree and its shuffle is reused.
     cond = F.lit(True)
     for k in [*keys, "_slice"]:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_p_{k}"))
@@ -91,13 +102,24 @@ def classify_cdr_messages(log: DataFrame, data_topics: Sequence[str] = DATA_TOPI
     Reasons in order: 'duplicate', 'unknown_topic', 'bad_json', 'bad_number',
     'missing_field', 'bad_time', 'bad_type'. ``reason`` is NULL for accepted messages.
     Defaults apply only to absent keys: data_type 'unknown', call_type 'voice', amounts 0.
+
+    Decoding is row-local, so it runs before the offset dedup: the dedup then shuffles the
+    narrow decoded rows rather than the raw message bytes, and its per-slice maxima come
+    from a narrow scan of the log's keys.
     """
     if dedup:
-        df = with_offset_dedup(log)
-    elif "is_duplicate" in log.columns:
-        df = log  # flagged upstream, e.g. by the streaming offset state
-    else:
-        df = log.withColumn("is_duplicate", F.lit(False))
+        decoded = _decode_cdr_messages(log.withColumn("is_duplicate", F.lit(False)), data_topics, voice_topics)
+        receipts = log.select("topic", "partition", "offset", "received_at")
+        flagged = with_offset_dedup(decoded.drop("is_duplicate"), receipts=receipts)
+        flagged = flagged.withColumn(
+            "reason", F.when(F.col("is_duplicate"), F.lit("duplicate")).otherwise(F.col("reason")))
+        return flagged.select(*decoded.columns)
+    if "is_duplicate" in log.columns:
+        return _decode_cdr_messages(log, data_topics, voice_topics)  # flagged upstream, e.g. by stream state
+    return _decode_cdr_messages(log.withColumn("is_duplicate", F.lit(False)), data_topics, voice_topics)
+
+
+def _decode_cdr_messages(df: DataFrame, data_topics: Sequence[str], voice_topics: Sequence[str]) -> DataFrame:
     is_data = F.col("route") == "data"
 
     def pick(data_path: str, voice_path: str) -> Column:
