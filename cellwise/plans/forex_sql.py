@@ -45,6 +45,22 @@ d AS (
   FROM ticks
 )"""
 
+TICK_QUARANTINE_SQL = f"""
+WITH {TICKS_CTE},
+r AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN js IS NULL THEN 'bad_json'
+              WHEN json_extract_string(js, '$.timestamp') IS NULL OR json_extract_string(js, '$.pair_name') IS NULL
+                   OR json_extract_string(js, '$.bid_price') IS NULL OR json_extract_string(js, '$.ask_price') IS NULL
+                   OR json_extract_string(js, '$.spread') IS NULL THEN 'missing_field'
+              WHEN NOT ts_is_str OR ts IS NULL THEN 'bad_time'
+              WHEN NOT pair_is_str OR length(pair_name) > 10 THEN 'bad_pair'
+              WHEN bid_price IS NULL OR ask_price IS NULL OR spread IS NULL THEN 'bad_price' END AS reason
+  FROM p
+)
+SELECT topic, "partition", "offset", reason FROM r WHERE reason IS NOT NULL
+"""
+
 DECODE_TICKS_SQL = f"""
 WITH {TICKS_CTE}
 SELECT * FROM ticks

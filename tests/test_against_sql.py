@@ -64,6 +64,7 @@ CASES = {
     "enrich_fx": (billing.enrich_fx, billing_sql.ENRICH_FX_SQL),
     "billing_job": (billing.billing_job, billing_sql.BILLING_JOB_SQL),
     "decode_ticks": (forex.decode_ticks, forex_sql.DECODE_TICKS_SQL),
+    "tick_quarantine": (forex.tick_quarantine, forex_sql.TICK_QUARANTINE_SQL),
     "ticks_to_prices": (forex.ticks_to_prices, forex_sql.TICKS_TO_PRICES_SQL),
     "ohlcv": (forex.ohlcv, forex_sql.OHLCV_SQL),
     "ohlcv_multi": (forex.ohlcv_multi, forex_sql.OHLCV_MULTI_SQL),
