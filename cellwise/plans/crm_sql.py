@@ -29,6 +29,14 @@ d AS (
   FROM e
 )"""
 
+CDC_QUARANTINE_SQL = f"""
+WITH {CHANGES_CTE}
+SELECT topic, "partition", "offset", 'unparsable' AS reason FROM s WHERE value IS NOT NULL AND shape IS NULL
+UNION ALL
+SELECT topic, "partition", "offset", 'unknown_table' FROM changes
+WHERE table_name IS NULL OR table_name NOT IN ('accounts', 'addresses', 'devices')
+"""
+
 DECODE_CDC_SQL = f"""
 WITH {CHANGES_CTE}
 SELECT topic, "partition", "offset", op, table_name, shape,

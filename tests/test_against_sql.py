@@ -52,6 +52,7 @@ CASES = {
     "usage_lookup": (messages.usage_lookup, messages_sql.USAGE_LOOKUP_SQL),
     "request_rejections": (messages.request_rejections, messages_sql.REQUEST_REJECTIONS_SQL),
     "decode_cdc": (crm.decode_cdc, crm_sql.DECODE_CDC_SQL),
+    "cdc_quarantine": (crm.cdc_quarantine, crm_sql.CDC_QUARANTINE_SQL),
     "cdc_accounts": (crm.cdc_accounts, crm_sql.CDC_ACCOUNTS_SQL),
     "cdc_accounts_literal": (crm.cdc_accounts_literal, crm_sql.CDC_ACCOUNTS_LITERAL_SQL),
     "cdc_addresses": (crm.cdc_addresses, crm_sql.CDC_ADDRESSES_SQL),
