@@ -199,6 +199,29 @@ SELECT request_id, status,
 FROM labelled
 """
 
+USAGE_REPORT_SQL = f"""
+WITH {DAILY_TOTALS_CTE}, {VALIDATED_CTE},
+entries AS (
+  SELECT l.request_id,
+         struct_pack(
+           category := CASE WHEN lower(d.usage_type) IN ('voice', 'video_call') THEN 'call' ELSE 'data' END,
+           usage_type := d.usage_type,
+           total := CAST(CASE WHEN lower(d.usage_type) IN ('voice', 'video_call')
+                              THEN coalesce(d.total_call_seconds, 0)
+                              ELSE coalesce(d.total_up_bytes, 0) + coalesce(d.total_down_bytes, 0) END AS BIGINT),
+           measure := CASE WHEN lower(d.usage_type) IN ('voice', 'video_call') THEN 'seconds' ELSE 'bytes' END,
+           start_time := strftime(d.date, '%Y-%m-%d') || ' 00:00:00') AS e
+  FROM labelled l JOIN daily d ON d.msisdn = l.msisdn AND d.date BETWEEN CAST(l.s AS DATE) AND CAST(l.e AS DATE)
+  WHERE l.status = 'ok'
+)
+SELECT l.request_id, l.msisdn, l.start_time, l.end_time,
+       coalesce(list(en.e ORDER BY en.e.start_time, en.e.usage_type) FILTER (WHERE en.e IS NOT NULL), []) AS usage,
+       CAST(count(en.e) AS INTEGER) AS count
+FROM labelled l LEFT JOIN entries en ON en.request_id = l.request_id
+WHERE l.status = 'ok'
+GROUP BY l.request_id, l.msisdn, l.start_time, l.end_time
+"""
+
 REQUEST_REJECTIONS_SQL = f"""
 WITH {VALIDATED_CTE}
 SELECT request_id, msisdn, start_time, end_time, status FROM labelled WHERE status <> 'ok'

@@ -10,6 +10,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 PROJECT_TABLES = ("data_drops", "voice_drops", "drop_manifest", "cdr_log", "crm_log", "tick_log",
                   "usage_requests")
@@ -28,6 +29,9 @@ def duckdb_with_tables(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, Row):
+        # Structs compare as name -> value objects, as DuckDB returns them.
+        return _norm(v.asDict(recursive=False), digits)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -51,6 +51,7 @@ CASES = {
     "validate_requests": (messages.validate_requests, messages_sql.VALIDATE_REQUESTS_SQL),
     "usage_lookup": (messages.usage_lookup, messages_sql.USAGE_LOOKUP_SQL),
     "request_rejections": (messages.request_rejections, messages_sql.REQUEST_REJECTIONS_SQL),
+    "usage_report": (messages.usage_report, messages_sql.USAGE_REPORT_SQL),
     "decode_cdc": (crm.decode_cdc, crm_sql.DECODE_CDC_SQL),
     "cdc_quarantine": (crm.cdc_quarantine, crm_sql.CDC_QUARANTINE_SQL),
     "cdc_accounts": (crm.cdc_accounts, crm_sql.CDC_ACCOUNTS_SQL),
