@@ -22,6 +22,14 @@ def _name(col: str) -> str:
     return f"regexp_extract({col}, '([^/]*)$', 1)"
 
 
+CONFORM_SCHEMA_SQL = f"""
+SELECT msisdn,
+       CASE WHEN regexp_matches(tower_id, '{INT_RE}') THEN try_cast(tower_id AS INTEGER) END AS tower_id,
+       {_int('up_bytes')} AS up_bytes, {_int('down_bytes')} AS down_bytes,
+       data_type, ip_address, website_url, {_ts('event_datetime')} AS event_datetime
+FROM data_drops
+"""
+
 UNIFIED_CDR_CTE = f"""
 data_lines AS (
   SELECT *, {_ts('event_datetime')} AS event_ts, {_int('up_bytes')} AS up_n, {_int('down_bytes')} AS down_n

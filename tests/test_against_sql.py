@@ -23,6 +23,7 @@ CASES = {
     "scan_cdr_files": (cdr.scan_cdr_files, cdr_sql.SCAN_CDR_FILES_SQL),
     "route_by_filename": (cdr.route_by_filename, cdr_sql.ROUTE_BY_FILENAME_SQL),
     "unify_cdr": (cdr.unify_cdr, cdr_sql.UNIFY_CDR_SQL),
+    "conform_schema": (cdr.conform_schema, cdr_sql.CONFORM_SCHEMA_SQL),
     "reject_invalid_drops": (cdr.reject_invalid_drops, cdr_sql.REJECT_INVALID_DROPS_SQL),
     "ingest_new_files": (cdr.ingest_new_files, cdr_sql.INGEST_NEW_FILES_SQL),
     "file_ingest_job": (cdr.file_ingest_job, cdr_sql.FILE_INGEST_SQL),
