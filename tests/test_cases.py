@@ -565,6 +565,22 @@ def test_single_lookup_filter_reaches_the_scan(spark, small_dir):
         lookup.usage_for_subscriber(daily_table, some.msisdn, "2024-01-01", day + "130000")
 
 
+def test_rates_are_broadcast_only_under_their_bound(spark):
+    from cellwise.sources import sinks
+
+    rates = spark.createDataFrame([(ts("2024-01-01 10:00:00"), {"P": 1.0}), (ts("2024-01-01 11:00:00"), {"P": 2.0})],
+                                  "hour_start timestamp, rates map<string,double>")
+    hourly = spark.createDataFrame([("27", ts("2024-01-01 10:00:00"), 1.0, 60, 0)],
+                                   "msisdn string, hour_start timestamp, hour_cost_zar double, "
+                                   "hour_voice_seconds bigint, hour_data_bytes bigint")
+
+    def hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(enrich.enrich_fx(hourly, sinks.broadcast_if_small(rates, 2)))
+    assert not hinted(enrich.enrich_fx(hourly, sinks.broadcast_if_small(rates, 1)))
+
+
 def test_raw_filters_reach_the_scan(spark, small_dir):
     from cellwise.plans import cdr as plans
     from cellwise.plans import messages as message_plans
