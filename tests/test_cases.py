@@ -469,6 +469,22 @@ def test_file_ingest_takes_each_file_once_across_reruns(spark, small_dir):
     assert plans.read_published(spark, out).count() == expected
 
 
+def test_upsert_sink_replaces_deletes_and_skips_replays(spark):
+    from cellwise.session import run_folder
+    from cellwise.streaming.upsert import VersionedTable
+
+    table = VersionedTable(spark, run_folder(spark, "upsert-test"), ["k"], F.col("day"))
+    ddl = "k string, day string, v bigint, gone boolean"
+    table.upsert(spark.createDataFrame([("a", "d1", 1, False), ("b", "d1", 2, False), ("c", "d2", 3, False)], ddl),
+                 0, delete_flag="gone")
+    table.upsert(spark.createDataFrame([("a", "d1", 10, False), ("c", "d2", 0, True)], ddl), 1, delete_flag="gone")
+    # A replay of batch 1 with different rows must change nothing.
+    table.upsert(spark.createDataFrame([("a", "d1", 99, False)], ddl), 1, delete_flag="gone")
+    got = sorted((r.k, r.day, r.v) for r in table.read().collect())
+    assert got == [("a", "d1", 10), ("b", "d1", 2)]
+    assert table.committed() == [0, 1]
+
+
 def test_read_drop_csv_keeps_text_and_file_paths(spark):
     import os
 
