@@ -201,6 +201,36 @@ def test_offsets_arriving_0_1_1_3_2_keep_0_1_3(spark):
     assert kept == [0, 1, 3]
 
 
+def test_stream_offset_state_carries_across_micro_batches():
+    import pandas as pd
+
+    from cellwise.streaming.offsets import _make_flagger
+
+    class State:
+        def __init__(self):
+            self.value = None
+
+        @property
+        def exists(self):
+            return self.value is not None
+
+        @property
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    flag = _make_flagger("received_at")
+    state = State()
+    first = pd.DataFrame({"offset": [1, 0, 1], "received_at": [2, 1, 3]})
+    out1 = next(flag(("t", 0), iter([first]), state))
+    assert list(out1.sort_values("received_at")["is_duplicate"]) == [False, False, True]
+    second = pd.DataFrame({"offset": [3, 2], "received_at": [4, 5]})
+    out2 = next(flag(("t", 0), iter([second]), state))
+    assert list(out2["is_duplicate"]) == [False, True] and state.get == (3,)
+
+
 def test_dedup_across_receive_hours_equals_single_pass(spark):
     rows = [("cdr_voice", 0, o, {"msisdn": "1"}, f"2024-01-01 {h:02d}:00:00")
             for h, o in enumerate([5, 1, 6, 6, 2, 9, 7, 10])]
