@@ -138,7 +138,7 @@ def draw_slots(spark: SparkSession, sources: list[dict], settings: MixSettings)
     return spark.range(shards).mapInPandas(draw, "shard long, source_no int, block long")
 
 
-def lay_out(sized: DataFrame, rows_in_bucket: int = 20_000) -> DataFrame:
+def lay_out(sized: DataFrame, rows_in_bucket: int = 2_000) -> DataFrame:
     """Add ``start``, the number of the source's words before the document.
 
     Documents are ordered by a hash of their ids. Sums run within buckets of bounded size first
@@ -177,24 +177,30 @@ def block_uses(laid: DataFrame, slots: DataFrame, block_words: int) -> DataFrame
                              lambda x: x["n"].cast("int")).alias("uses")))
 
 
+def with_size(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``size``, the number of words of the text."""
+    return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+
+
 def mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """``docs`` with size, source_size, target, start, taken and uses.
 
+    ``docs`` holds doc_id, source and either text or size; text is only carried along if given.
     ``size`` counts the words of the text (0 if null). ``taken`` says how many words of the
     document the mix holds, repeats counted, and is never above ``most_uses`` times its size.
     A null source is a source of its own. Repeated rows and ids count as documents of their
     own. Reruns over the same rows give the same mix. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    narrow = [c for c in ("doc_id", "source") if c in docs.columns]
-    sources = source_targets(sized.select(*narrow, "size"), settings)
+    sized = docs if "size" in docs.columns else with_size(docs)
+    sources = source_targets(sized, settings)
     table = spark.createDataFrame(
         [(s["source_no"], s["source"], s["source_size"], s["target"]) for s in sources],
         "source_no int, _source string, source_size long, target double")
     numbered = sized.join(table, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     laid = stage_table(lay_out(numbered), "documents_in_order")
-    uses = block_uses(laid, draw_slots(spark, sources, settings), settings.block_words)
+    slots = stage_table(draw_slots(spark, sources, settings), "slots")
+    uses = block_uses(laid, slots, settings.block_words)
     return (laid.withColumn("_at", F.when(F.col("size") > 0, F.col("start")))
             .join(uses.withColumnRenamed("start", "_at"), ["source_no", "_at"], "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).drop("_at", "source_no"))
@@ -217,7 +223,7 @@ def words_taken(text: str, start: int, uses: list[int], copy: int, block_words:
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix as documents: a row for each document and time that the mix takes it, with the
     words taken that time. Documents without words aren't part of a mix of words."""
-    taken = mix(docs.select(*DOCUMENT_COLUMNS), settings).where("taken > 0").withColumn(
+    taken = mix(with_size(docs.select(*DOCUMENT_COLUMNS)), settings).where("taken > 0").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.array_max("uses"))))
     block_words = settings.block_words
 
@@ -234,5 +240,6 @@ def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> D
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document its words, its source's words and target, and the words in the mix."""
-    return mix(read_documents(spark, base_dir, "doc_id", "source", "text")).select(
+    sized = with_size(read_documents(spark, base_dir, "doc_id", "source", "text")).drop("text")
+    return mix(sized).select(
         "doc_id", "size", "source_size", "target", "taken")
