@@ -98,6 +98,26 @@ def map_texts(df: DataFrame, schema: str, function: Callable[[list], dict[str, S
     return df.mapInArrow(run, T.StructType([*kept, *added.fields]))
 
 
+def count_texts(df: DataFrame, schema: str, function: Callable[[list], dict[str, Sequence]],
+                binary: bool = False) -> DataFrame:
+    """Rows of any number made from each slice of ``df.text``, such as partial counts.
+
+    ``function`` gets the texts as in ``map_texts`` and returns columns of one length.
+    """
+    kinds = T._parse_datatype_string(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_type
+
+        for batch in batches:
+            for _, texts in text_slices(batch.column(0), binary):
+                made = function(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(made[f.name], type=to_arrow_type(f.dataType)) for f in kinds.fields], kinds.names)
+
+    return df.select("text").mapInArrow(run, kinds)
+
+
 def text_slices(column: pa.Array, binary: bool = False,
                 limit: int = 4_000_000) -> Iterator[tuple[int, list]]:
     """(first row, texts) of consecutive slices with about ``limit`` characters at most."""

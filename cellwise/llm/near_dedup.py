@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.common import map_texts, read_documents, stage_table
+from cellwise.llm.common import count_texts, map_texts, read_documents, stage_table
 
 WORDS, BANDS, ROWS = 5, 16, 4
 SAMPLES = BANDS * ROWS
@@ -86,14 +86,12 @@ def word_weights(docs: DataFrame, most_words: int = 65_536) -> WordWeights:
     """Weights from the number of documents that hold each word, counted over all documents."""
     def count(texts: list[str]) -> dict[str, list]:
         words, n = np.unique(np.concatenate([np.unique(word_hashes(t)) for t in texts]), return_counts=True)
-        return {"words": [words.view(np.int64)] + [[]] * (len(texts) - 1), "n": [n] + [[]] * (len(texts) - 1)}
+        return {"word": words.view(np.int64), "n": n}
 
     total = docs.count()
-    top = (map_texts(docs.select("text"), "words array<long>, n array<long>", count)
-           .select(F.explode(F.arrays_zip("words", "n")).alias("x")).select("x.*")
-           .groupBy("words").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "words").limit(most_words).toPandas())
-    words = top["words"].to_numpy(np.int64).view(np.uint64)
+    top = (count_texts(docs, "word long, n long", count).groupBy("word").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "word").limit(most_words).toPandas())
+    words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     weights = np.log1p(total / top["n"].to_numpy(float))
     return WordWeights(words[order], weights[order].astype(np.float32),
