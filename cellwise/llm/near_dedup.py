@@ -3,8 +3,8 @@
 A text is a weighted set of shingles (five words in a row); a shingle weighs its count times the
 mean inverse document frequency of its words. Improved consistent weighted sampling draws samples
 that two sets share with a probability of their weighted Jaccard similarity. Texts that agree in
-all samples of a band meet in a bucket, where each is compared with one representative; where
-some differ from it, small buckets are compared in full and large ones are split by further bands.
+all samples of a band meet in a bucket, where each is compared with one representative; those that
+differ from it are compared with each other in narrower buckets, made by a further band.
 Pairs count only if their exact similarity reaches the threshold, and groups are the connected
 components. Equal texts are one node throughout, whatever the number of their copies.
 """
@@ -125,11 +125,16 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray, step: int = 256) -> np.
     return mixed((chosen.reshape(BANDS, ROWS) * POWERS[1:ROWS + 1]).sum(axis=1)).view(np.int64)
 
 
-def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two weighted sets; 1 if both are empty."""
+def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray],
+               least: float = 0.0) -> float:
+    """Weighted Jaccard similarity of two weighted sets; 1 if both are empty. Where the sets'
+    weights alone keep it below ``least``, their ratio, an upper bound, is returned instead."""
+    sums = sorted((float(one[1].sum()), float(other[1].sum())))
+    if sums[0] < least * sums[1] * (1 - 1e-6):
+        return sums[0] / sums[1]
     _, i, j = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
     shared = float(np.minimum(one[1][i], other[1][j]).sum())
-    total = float(one[1].sum()) + float(other[1].sum()) - shared
+    total = sum(sums) - shared
     return shared / total if total else 1.0
 
 
@@ -155,73 +160,81 @@ def compare(pairs: DataFrame, texts: DataFrame, weights, rep_rows: int = 500) ->
 
 
 def compare_within(members: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
-    """Links (node, rep) inside small buckets: every ``odd`` node is compared with all others
-    that it isn't linked with yet."""
+    """Links (node, rep) inside small buckets, whose nodes are all compared with each other unless
+    they are connected already. Buckets with the same nodes are compared once."""
     def link(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("node")
-        nodes, odd = frame["node"].tolist(), frame["odd"].tolist()
+        nodes = frame["node"].tolist()
         sets = [weights.value.shingles(t) for t in frame["text"]]
         group, found = list(range(len(nodes))), []
         for i in range(len(nodes)):
             for j in range(i):
-                if (odd[i] or odd[j]) and group[i] != group[j] and similarity(sets[i], sets[j]) >= threshold:
+                if group[i] != group[j] and similarity(sets[i], sets[j], threshold) >= threshold:
                     found.append((nodes[i], nodes[j]))
                     group = [group[j] if g == group[i] else g for g in group]
         return pd.DataFrame(found, columns=["node", "rep"])
 
-    return members.join(texts, "node").groupBy("band", "bucket").applyInPandas(link, "node string, rep string")
+    buckets = (members.groupBy("band", "bucket").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+               .select("nodes").distinct())
+    return (buckets.select(F.xxhash64("nodes").alias("same"), F.explode("nodes").alias("node"))
+            .join(texts, "node").groupBy("same").applyInPandas(link, "node string, rep string"))
 
 
-def linked_nodes(signed: DataFrame, members: DataFrame, texts: DataFrame, weights, threshold: float,
+def linked_nodes(bands: DataFrame, members: DataFrame, texts: DataFrame, weights, threshold: float,
                  small: int = 100) -> DataFrame:
     """Verified links (node, rep) of the nodes that share a bucket: ``members`` (band, bucket, node).
 
-    Each bucket's nodes are compared with its smallest one. Where some differ from it, a bucket
-    of up to ``small`` nodes is compared in full. The differing nodes of a larger one, which
-    share a passage rather than their texts, are dealt to narrower buckets by their later bands.
+    Each bucket's nodes are compared with its smallest one. Those that differ from it share a
+    passage rather than the text, or belong to another group. They are dealt to narrower buckets
+    by each of their later bands, where up to ``small`` nodes are compared in full, and the nodes
+    of larger ones with the smallest again. A bucket whose nodes are all connected by the links
+    found so far needs no more comparisons, so a large group of copies ends with the first turn.
     """
     links, turn = None, 0
+    members = members.withColumn("root", F.col("node"))
     while True:
-        reps = members.groupBy("band", "bucket").agg(F.min("node").alias("rep"), F.count(F.lit(1)).alias("size"))
-        members = stage_table(members.join(reps.where("size > 1"), ["band", "bucket"]), f"members_{turn}")
+        reps = (members.groupBy("band", "bucket").agg(
+            F.min("node").alias("rep"), F.count(F.lit(1)).alias("size"),
+            F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").drop("first", "last"))
+        members = stage_table(members.drop("root").join(reps, ["band", "bucket"]), f"members_{turn}")
+        if turn:
+            links = links.unionByName(stage_table(compare_within(
+                members.where(F.col("size") <= small), texts, weights, threshold), f"within_{turn}"))
+            members = members.where(F.col("size") > small)
+            if members.isEmpty():
+                return links
         found = stage_table(compare(members.where("node != rep").select("node", "rep").distinct(), texts, weights),
                             f"compared_{turn}")
         near = found.where(F.col("similarity") >= threshold).select("node", "rep")
-        links = near if links is None else links.unionByName(near)
-        far = found.where(F.col("similarity") < threshold).select("node", "rep", F.lit(True).alias("odd"))
-        marked = members.join(far, ["node", "rep"], "left").withColumn("odd", F.coalesce("odd", F.lit(False)))
-        mixed_buckets = marked.where(f"odd and size <= {small}").select("band", "bucket").distinct()
-        links = links.unionByName(stage_table(compare_within(
-            marked.join(mixed_buckets, ["band", "bucket"]), texts, weights, threshold), f"within_{turn}"))
-        later = marked.where(f"odd and size > {small}").join(signed, "node").select(
-            "node", F.col("band").alias("last"), "bucket", F.posexplode("bands").alias("band", "next"))
-        members = later.where("band > last").select(
-            "band", F.xxhash64("last", "bucket", "next").alias("bucket"), "node")
-        if members.isEmpty():
-            return links
+        links = links.unionByName(near) if turn else near
+        far = found.where(F.col("similarity") < threshold).select("node", "rep")
+        members = (members.join(far, ["node", "rep"]).join(bands, "node")
+                   .select("node", F.col("band").alias("last"), "bucket", F.posexplode("bands").alias("band", "next"))
+                   .where("band > last").join(components(links), "node", "left")
+                   .select("band", F.xxhash64("last", "bucket", "next").alias("bucket"), "node",
+                           F.coalesce("root", "node").alias("root")))
         turn += 1
 
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the roots, the smallest nodes of their components.
 
-    In turns, each node hands the smallest node it knows to its larger and then to its smaller
+    In turns, each node hands the smallest node it knows to its smaller and then to its larger
     neighbours, until nothing changes. Only minima are aggregated, so a large component is no
     large group, and each turn's links are stored.
     """
     edges = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     before, turn = None, 0
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b != m").select(
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        small = edges.join(least, "a").where("b != m").select(
             F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.toDF("a", "b")).distinct()
-        edges = stage_table(small, f"links_{turn}")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        small = stage_table(small, f"links_{turn}")
+        both = small.unionByName(small.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        state = least.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "m").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.toDF("node", "root")
+            return small.toDF("node", "root")
+        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         before, turn = state, turn + 1
 
 
