@@ -31,9 +31,16 @@ def json_type(variant: Column) -> Column:
 
 
 def is_object_text(text: Column, variant: Column) -> Column:
-    """True when ``variant`` (parsed from ``text``) is a JSON object: valid JSON that opens
-    with '{'. Cheap for large messages, unlike typing the whole value."""
-    return F.coalesce(variant.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    """True when ``variant`` (parsed from ``text``) is a JSON object: valid JSON that opens with
+    '{' and ends with '}', as the parser ignores text after the value. Cheap for large messages,
+    unlike typing the whole value."""
+    whole = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
+    return F.coalesce(variant.isNotNull() & whole, F.lit(False))
+
+
+def integer_text(variant: Column) -> Column:
+    """Text of a JSON integer or string; NULL for any other value, such as 12.0."""
+    return F.when(json_type(variant).isin("BIGINT", "STRING"), scalar_text(variant))
 
 
 def scalar_text(variant: Column) -> Column:

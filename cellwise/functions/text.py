@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # Valid time text: yyyy-MM-dd, a space or 'T', HH:mm:ss, an optional fraction of 1-6 digits
 # and an optional UTC offset +HH:MM / -HH:MM (the offset is ignored: times are kept as written).
-TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)([+-]\d{2}:\d{2})?$"
+TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)([+-]\d{2}:\d{2})?\z"
 
 # Integer text: an optional minus sign followed by decimal digits, nothing else.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 
 def time_text_to_timestamp(text: Column) -> Column:

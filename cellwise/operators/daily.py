@@ -28,18 +28,19 @@ def price_daily(totals: DataFrame, tariff: Tariff = BINARY_TARIFF) -> DataFrame:
     """Add costs (priced once from the integer totals) and the load time."""
     return totals.select(
         "msisdn", "date", "usage_type", "total_up_bytes", "total_down_bytes", "total_call_seconds",
-        tariff.data_cost(F.col("total_up_bytes") + F.col("total_down_bytes")).alias("data_cost"),
+        tariff.data_cost(F.try_add("total_up_bytes", "total_down_bytes")).alias("data_cost"),
         tariff.voice_cost(F.col("total_call_seconds")).alias("voice_cost"),
         F.current_timestamp().alias("last_updated"),
     )
 
 
 def sum_daily(events: DataFrame) -> DataFrame:
-    """Integer totals per (msisdn, date, usage_type) from events with up, down, secs."""
+    """Integer totals per (msisdn, date, usage_type) from events with up, down, secs; NULL
+    where a total needs more than 64 bits."""
     return events.groupBy("msisdn", "date", "usage_type").agg(
-        F.sum("up").cast("bigint").alias("total_up_bytes"),
-        F.sum("down").cast("bigint").alias("total_down_bytes"),
-        F.sum("secs").cast("bigint").alias("total_call_seconds"),
+        F.try_sum("up").cast("bigint").alias("total_up_bytes"),
+        F.try_sum("down").cast("bigint").alias("total_down_bytes"),
+        F.try_sum("secs").cast("bigint").alias("total_call_seconds"),
     )
 
 

@@ -156,15 +156,15 @@ def unify_cdr(data_drops: DataFrame, voice_drops: DataFrame) -> DataFrame:
     """Bag union of valid data and call lines in the unified CDR shape.
 
     Kept: lines of complete '.csv' files with a non-empty msisdn and valid time text. Data
-    lines carry bytes = up + down (NULL unless both are integer text), call lines their
-    duration; the remaining fields go to ``other_meta``, NULL ones omitted. Repeats stay.
+    lines carry bytes = up + down (NULL unless both are integer text and the sum fits 64 bits), call lines
+    their duration; the remaining fields go to ``other_meta``, NULL ones omitted. Repeats stay.
     """
     data = data_cdr_lines(data_drops).select(
         "event_ts", "msisdn",
         F.lit("data").alias("cdr_type"),
         F.lit(None).cast("string").alias("call_type"),
         F.lit(None).cast("bigint").alias("duration_sec"),
-        (F.col("up_bytes") + F.col("down_bytes")).alias("bytes"),
+        F.try_add("up_bytes", "down_bytes").alias("bytes"),
         "tower_id",
         _meta_map([("data_type", F.col("data_type")), ("ip_address", F.col("ip_address")),
                    ("website_url", F.col("website_url"))]).alias("other_meta"),

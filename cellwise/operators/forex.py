@@ -24,9 +24,9 @@ from cellwise.functions.once import evaluate_once
 from cellwise.functions.text import floor_to_seconds
 
 # Quote time text, first form: 'yyyy-MM-dd HH:mm:ss.f' with 1-6 fraction digits.
-TICK_TIME_PRIMARY = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{1,6})$"
+TICK_TIME_PRIMARY = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{1,6})\z"
 # Quote time text, fallback after removing every 'Z': ISO date, space or 'T', time, optional fraction.
-TICK_TIME_ISO = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?$"
+TICK_TIME_ISO = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?\z"
 
 TICK_FIELDS = ("timestamp", "pair_name", "bid_price", "ask_price", "spread")
 MAX_PAIR_NAME = 10

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.functions.json import (
+    integer_text,
     field_of,
     is_object_text,
     json_type,
@@ -148,8 +149,8 @@ def _decode_cdr_messages(df: DataFrame, data_topics: Sequence[str], voice_topics
         json_type(F.col("_time")).alias("_time_type"), scalar_text(F.col("_time")).alias("_time_text"),
         F.col("_type").isNotNull().alias("_type_present"),
         json_type(F.col("_type")).alias("_type_type"), scalar_text(F.col("_type")).alias("_type_text"),
-        F.col("_amount1").isNotNull().alias("_a1_present"), scalar_text(F.col("_amount1")).alias("_a1_text"),
-        F.col("_amount2").isNotNull().alias("_a2_present"), scalar_text(F.col("_amount2")).alias("_a2_text"),
+        F.col("_amount1").isNotNull().alias("_a1_present"), integer_text(F.col("_amount1")).alias("_a1_text"),
+        F.col("_amount2").isNotNull().alias("_a2_present"), integer_text(F.col("_amount2")).alias("_a2_text"),
         scalar_text(F.col("_tower")).alias("tower_id"),
     )
     a1 = integer_text_to_long(F.col("_a1_text"))
@@ -238,7 +239,7 @@ def ingest_stats(classified: DataFrame) -> DataFrame:
 def rate_usage_binary(classified: DataFrame, tariff: Tariff = BINARY_TARIFF) -> DataFrame:
     """Cost of each accepted message, unrounded: data per 2^30 bytes, calls per minute."""
     is_data = F.col("route") == "data"
-    cost = F.when(is_data, tariff.data_cost(F.col("up_bytes") + F.col("down_bytes"))).otherwise(
+    cost = F.when(is_data, tariff.data_cost(F.try_add("up_bytes", "down_bytes"))).otherwise(
         tariff.voice_cost(F.col("call_duration_sec")))
     return accepted(classified).select("topic", "partition", "offset",
                                        F.col("route").alias("kind"), cost.alias("cost_zar"))

@@ -38,8 +38,8 @@ def cdr_summary(cdr: DataFrame, window_seconds: int = 900) -> DataFrame:
         .groupBy("window_start", "msisdn")
         .agg(
             F.sum("v").cast("bigint").alias("voice_count"),
-            F.sum("s").cast("bigint").alias("voice_seconds"),
-            F.sum("b").cast("bigint").alias("data_bytes"),
+            F.try_sum("s").cast("bigint").alias("voice_seconds"),
+            F.try_sum("b").cast("bigint").alias("data_bytes"),
             F.count(F.lit(1)).alias("total_records"),
         )
     )
@@ -50,7 +50,7 @@ def rollup_summary(summary: DataFrame, window_seconds: int) -> DataFrame:
     return (
         summary.withColumn("window_start", floor_to_seconds(F.col("window_start"), window_seconds))
         .groupBy("window_start", "msisdn")
-        .agg(*[F.sum(m).cast("bigint").alias(m) for m in SUMMARY_MEASURES])
+        .agg(*[F.try_sum(m).cast("bigint").alias(m) for m in SUMMARY_MEASURES])
     )
 
 
@@ -102,7 +102,7 @@ def hourly_usage(cdr: DataFrame, tariff: Tariff = DECIMAL_TARIFF) -> DataFrame:
             F.when(is_data, F.col("bytes")).otherwise(F.lit(0)).cast("bigint").alias("b"),
         )
         .groupBy("msisdn", "hour_start")
-        .agg(F.sum("s").alias("hour_voice_seconds"), F.sum("b").alias("hour_data_bytes"))
+        .agg(F.try_sum("s").alias("hour_voice_seconds"), F.try_sum("b").alias("hour_data_bytes"))
     )
     cost = (tariff.voice_cost(F.coalesce(F.col("hour_voice_seconds"), F.lit(0)))
             + tariff.data_cost(F.coalesce(F.col("hour_data_bytes"), F.lit(0))))

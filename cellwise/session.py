@@ -7,6 +7,7 @@ text "as written", and hour and day buckets are computed in UTC.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,8 +41,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for intermediate tables, job outputs and stream checkpoints.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir`` (or the one set
-    on the SparkContext). Only when neither is set, as in local tests, a fresh folder is made
-    and registered as the checkpoint folder.
+    on the SparkContext). With neither set, a local session gets a fresh folder, registered as
+    the checkpoint folder; any other session gets an error, as executors could not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not re.match(r"local(\[.*\])?$", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="cellwise-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
