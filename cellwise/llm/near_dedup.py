@@ -3,14 +3,15 @@
 A text is a weighted set of shingles (five words in a row); a shingle weighs its count times the
 mean inverse document frequency of its words. Improved consistent weighted sampling draws samples
 that two sets share with a probability of their weighted Jaccard similarity. Texts that agree in
-all samples of a band meet in a bucket, where each is compared with one representative; those that
-differ from it are compared with each other in narrower buckets, made by a further band.
+all samples of a band meet in a bucket, where each is compared with one representative. Where some
+differ from it, the bucket's texts are compared with each other if they share one of their rare shingles.
 Pairs count only if their exact similarity reaches the threshold, and groups are the connected
 components. Equal texts are one node throughout, whatever the number of their copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -125,16 +126,11 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray, step: int = 256) -> np.
     return mixed((chosen.reshape(BANDS, ROWS) * POWERS[1:ROWS + 1]).sum(axis=1)).view(np.int64)
 
 
-def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray],
-               least: float = 0.0) -> float:
-    """Weighted Jaccard similarity of two weighted sets; 1 if both are empty. Where the sets'
-    weights alone keep it below ``least``, their ratio, an upper bound, is returned instead."""
-    sums = sorted((float(one[1].sum()), float(other[1].sum())))
-    if sums[0] < least * sums[1] * (1 - 1e-6):
-        return sums[0] / sums[1]
+def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two weighted sets; 1 if both are empty."""
     _, i, j = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
     shared = float(np.minimum(one[1][i], other[1][j]).sum())
-    total = sum(sums) - shared
+    total = float(one[1].sum()) + float(other[1].sum()) - shared
     return shared / total if total else 1.0
 
 
@@ -164,55 +160,120 @@ def compare_within(members: DataFrame, texts: DataFrame, weights, threshold: flo
     they are connected already. Buckets with the same nodes are compared once."""
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         nodes = frame["node"].tolist()
-        sets = [weights.value.shingles(t) for t in frame["text"]]
-        group, found = list(range(len(nodes))), []
-        for i in range(len(nodes)):
-            for j in range(i):
-                if group[i] != group[j] and similarity(sets[i], sets[j], threshold) >= threshold:
-                    found.append((nodes[i], nodes[j]))
-                    group = [group[j] if g == group[i] else g for g in group]
-        return pd.DataFrame(found, columns=["node", "rep"])
-
-    buckets = (members.groupBy("band", "bucket").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+        found, own = zip(*(weights.value.shingles(t) for t in frame["text"]), strict=True)
+        ends = np.cumsum([len(f) for f in found])
+        starts = ends - [len(f) for f in found]
+        distinct, place = np.unique(np.concatenate(found), return_inverse=True)
+        own = np.concatenate(own).astype(float)
+        sums = np.add.reduceat(own, starts)
+        group, links = pd.factorize(frame["root"])[0], []
+        for i in range(1, len(nodes)):
+            if (group[:i] == group[i]).all():
+                continue
+            one = np.zeros(len(distinct))
+            one[place[starts[i]:ends[i]]] = own[starts[i]:ends[i]]
+            shared = np.add.reduceat(np.minimum(own[:starts[i]], one[place[:starts[i]]]), starts[:i])
+            for j in np.flatnonzero(shared >= threshold * (sums[:i] + sums[i] - shared)):
+                if group[i] != group[j]:
+                    links.append((nodes[i], nodes[j]))
+                    group[group == group[i]] = group[j]
+        return pd.DataFrame(links, columns=["node", "rep"])
+
+    buckets = (members.groupBy("bucket").agg(F.array_sort(F.collect_set(F.struct("node", "root"))).alias("nodes"))
                .select("nodes").distinct())
-    return (buckets.select(F.xxhash64("nodes").alias("same"), F.explode("nodes").alias("node"))
+    return (buckets.select(F.xxhash64("nodes").alias("same"), F.inline("nodes"))
             .join(texts, "node").groupBy("same").applyInPandas(link, "node string, rep string"))
 
 
-def linked_nodes(bands: DataFrame, members: DataFrame, texts: DataFrame, weights, threshold: float,
-                 small: int = 100) -> DataFrame:
-    """Verified links (node, rep) of the nodes that share a bucket: ``members`` (band, bucket, node).
+def rare_shingle_buckets(texts: DataFrame, weights, threshold: float, slots: int = 2**22) -> DataFrame:
+    """(bucket, node): texts whose similarity reaches ``threshold`` share a bucket.
 
-    Each bucket's nodes are compared with its smallest one. Those that differ from it share a
-    passage rather than the text, or belong to another group. They are dealt to narrower buckets
-    by each of their later bands, where up to ``small`` nodes are compared in full, and the nodes
-    of larger ones with the smallest again. A bucket whose nodes are all connected by the links
-    found so far needs no more comparisons, so a large group of copies ends with the first turn.
+    Shingles are put in one order, those in few texts first. Of two sets that reach the threshold,
+    the lighter one has a shingle of the other among those that make up the first
+    ``(1 - threshold) / (1 + threshold)`` of its weight, and the heavier one has it in its first
+    ``1 - threshold``. Only these shingles are buckets, one for each class of similar weights, so
+    a passage in many texts brings none together unless they hold little else. The number of texts
+    is counted for ``slots`` groups of shingles: any order gives whole results, and the counts
+    have a fixed size.
     """
-    links, turn = None, 0
-    members = members.withColumn("root", F.col("node"))
-    while True:
-        reps = (members.groupBy("band", "bucket").agg(
-            F.min("node").alias("rep"), F.count(F.lit(1)).alias("size"),
-            F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").drop("first", "last"))
-        members = stage_table(members.drop("root").join(reps, ["band", "bucket"]), f"members_{turn}")
-        if turn:
-            links = links.unionByName(stage_table(compare_within(
-                members.where(F.col("size") <= small), texts, weights, threshold), f"within_{turn}"))
-            members = members.where(F.col("size") > small)
-            if members.isEmpty():
-                return links
-        found = stage_table(compare(members.where("node != rep").select("node", "rep").distinct(), texts, weights),
-                            f"compared_{turn}")
-        near = found.where(F.col("similarity") >= threshold).select("node", "rep")
-        links = links.unionByName(near) if turn else near
-        far = found.where(F.col("similarity") < threshold).select("node", "rep")
-        members = (members.join(far, ["node", "rep"]).join(bands, "node")
-                   .select("node", F.col("band").alias("last"), "bucket", F.posexplode("bands").alias("band", "next"))
-                   .where("band > last").join(components(links), "node", "left")
-                   .select("band", F.xxhash64("last", "bucket", "next").alias("bucket"), "node",
-                           F.coalesce("root", "node").alias("root")))
-        turn += 1
+    def count(values: list[str]) -> dict[str, np.ndarray]:
+        found = np.concatenate([weights.value.shingles(t)[0] for t in values]) % np.uint64(slots)
+        slot, n = np.unique(found, return_counts=True)
+        return {"slot": slot.astype(np.int32), "n": n}
+
+    shared = (count_texts(texts, "slot int, n long", count).groupBy("slot").agg(F.sum("n").alias("n"))
+              .where("n > 1").toPandas())
+    table = np.ones(slots, dtype=np.int32)
+    table[shared["slot"].to_numpy()] = np.minimum(shared["n"], 2**31 - 1)
+    table = texts.sparkSession.sparkContext.broadcast(table)
+
+    def first_shingles(text: str) -> tuple[np.ndarray, int, float]:
+        found, own = weights.value.shingles(text)
+        n, total = table.value[found % np.uint64(slots)], own.sum(dtype=float)
+        order = np.lexsort((found, n))
+        before = (np.cumsum(own[order], dtype=float) - own[order]) / total - 1e-6
+        order, before = order[n[order] > 1], before[n[order] > 1]
+        leads = int((before <= (1 - threshold) / (1 + threshold)).sum())
+        return found[order[before <= 1 - threshold]].view(np.int64), leads, total
+
+    rows = map_texts(texts.select("node", "text"), "buckets array<long>, leads int, weight double", lambda values: dict(
+        zip(("buckets", "leads", "weight"), zip(*map(first_shingles, values), strict=True), strict=True)))
+    size = F.floor(F.log("weight") / -math.log(threshold))
+    found = (rows.select("node", "weight", "leads", F.posexplode("buckets").alias("at", "shingle"))
+             .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("below"))
+             .select(F.xxhash64("shingle", size - F.col("below")).alias("bucket"), "node",
+                     F.expr("below = 0 and at < leads").alias("lead")))
+    led = found.groupBy("bucket").agg(F.max("lead").alias("led"), F.count(F.lit(1)).alias("n")).where("led and n > 1")
+    return found.join(led, "bucket", "left_semi").select("bucket", "node")
+
+
+def unconnected(members: DataFrame, links: DataFrame | None, name: str) -> DataFrame:
+    """``members`` of the buckets that ``links`` leave in several components, with ``root`` (the own
+    component), ``main`` (the bucket's largest) and ``size`` (the bucket's nodes)."""
+    members = members.drop("root", "main", "size")
+    if links is not None:
+        members = members.join(components(links), "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node") if links is not None else F.col("node"))
+    buckets = (members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+               .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("size"),
+                    F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
+    return stage_table(members.join(buckets, "bucket"), name)
+
+
+def linked_nodes(members: DataFrame, texts: DataFrame, weights, threshold: float, small: int = 100) -> DataFrame:
+    """Verified links (node, rep) of the nodes that share a bucket: ``members`` (bucket, node).
+
+    Each bucket's nodes are compared with its smallest one, which settles large groups of copies.
+    The nodes of buckets where some differ from it meet again in buckets of rare shingles, which are
+    compared in full, ``small`` nodes at a time: large buckets are dealt out twice, each time anew.
+    What then is still outside a bucket's largest component is compared with all of the bucket.
+    A bucket whose nodes are connected needs no more comparisons.
+    """
+    reps = members.groupBy("bucket").agg(F.min("node").alias("rep"))
+    members = stage_table(members.join(reps, "bucket"), "bucket_reps")
+    found = stage_table(compare(members.where("node != rep").select("node", "rep").distinct(), texts, weights), "compared")
+    links = found.where(F.col("similarity") >= threshold).select("node", "rep")
+    far = found.where(F.col("similarity") < threshold).select("rep").distinct()
+    apart = members.join(far, "rep", "left_semi").select("node").distinct()
+    members = stage_table(rare_shingle_buckets(texts.join(apart, "node", "left_semi"), weights, threshold), "rare_shingles")
+    blocks = F.ceil(F.col("size") / small)
+    for turn in range(2):
+        members = unconnected(members, links, f"members_{turn}")
+        part = F.pmod(F.xxhash64("node", F.lit(turn)), blocks)
+        links = links.unionByName(stage_table(compare_within(
+            members.select(F.xxhash64("bucket", part).alias("bucket"), "node", "root"), texts, weights, threshold), f"within_{turn}"))
+        members = members.where(F.col("size") > small)
+    members = unconnected(members, links, "members_2")
+    outside = members.where("root != main")
+    rows = outside.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / small).alias("rows"))
+    row, column = (F.pmod(F.xxhash64("node", F.lit(i)), F.col(n)) for i, n in ((2, "rows"), (3, "columns")))
+    both = members.join(rows, "bucket").withColumn("columns", blocks)
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))
+    pieces = both.select("bucket", "node", "root", each.alias("row"), column.alias("column")).unionByName(
+        both.where("root != main").select("bucket", "node", "root", row.alias("row"), F.explode(
+            F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column")))
+    return links.unionByName(stage_table(compare_within(
+        pieces.select(F.xxhash64("bucket", "row", "column").alias("bucket"), "node", "root"), texts, weights, threshold), "within_2"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -251,14 +312,13 @@ def find_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     marked = docs.select("doc_id", F.md5(body.cast("binary")).alias("node"), body.alias("text"))
     signed = stage_table(map_texts(marked, "bands array<long>", lambda texts: {
         "bands": [band_keys(*weights.value.shingles(t)) for t in texts]}), "signatures")
-    members = signed.select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
-    shared = members.groupBy("band", "bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = stage_table(members.join(shared.where("first < last").select("band", "bucket"),
-                                       ["band", "bucket"]), "bucket_members")
+    members = signed.select("node", F.posexplode("bands").alias("band", "key")).select(
+        F.xxhash64("band", "key").alias("bucket"), "node").distinct()
+    shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    members = stage_table(members.join(shared.where("first < last"), "bucket", "left_semi"), "bucket_members")
     texts = stage_table(marked.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
                         .dropDuplicates(["node"]), "bucket_texts")
-    bands = signed.select("node", "bands").dropDuplicates(["node"])
-    roots = components(linked_nodes(bands, members, texts, weights, threshold))
+    roots = components(linked_nodes(members, texts, weights, threshold))
     grouped = signed.select("doc_id", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     groups = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))

@@ -70,6 +70,28 @@ def test_near_copies(docs):
     assert near_dedup.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_equal_brute_force(spark):
+    """Variants of one made-up text that are alike only in part, and others that share a passage with it."""
+    draw, base, passage = random.Random(8), words(20, 120).split(), words(21, 60)
+    texts = [f"{passage} {words(1000 + i, 15)}" for i in range(150)]
+    for i in range(250):
+        own = list(base)
+        for at in draw.sample(range(len(own)), draw.randint(1, 5)):
+            own[at] = f"new{i}x{at}"
+        texts.append(" ".join(own))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_dedup.word_weights(rows)
+    sets, group = [weights.shingles(t) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_dedup.similarity(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    found = {r["doc_id"]: r["group_id"] for r in near_dedup.find_groups(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_weighted_samples_follow_similarity():
     draw = np.random.default_rng(4)
     equal = []
