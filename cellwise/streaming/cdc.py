@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.operators import cdc
 from cellwise.streaming.cdr import Trigger
+from cellwise.streaming.offsets import first_deliveries
 from cellwise.streaming.upsert import VersionedTable, evaluated
 
 KEY_BUCKETS = 64
@@ -75,15 +76,12 @@ def start_cdc_replica(spark: SparkSession, stream: DataFrame, path: str, checkpo
     return trigger.apply(writer).start()
 
 
-def start_cdc_quarantine(stream: DataFrame, path: str, checkpoint: str, dedup_horizon: str = "6 hours",
+def start_cdc_quarantine(stream: DataFrame, path: str, checkpoint: str,
                          trigger: Trigger = Trigger()) -> StreamingQuery:
     """Append the change messages that are never applied (unparsable values, tables that are
-    not replicated) with their reason. Redelivered copies are identical, broker timestamp
-    included, so they are dropped with a watermark-bounded dedup."""
-    deduped = (stream.withWatermark("timestamp", dedup_horizon)
-               .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    changes, unparsable = cdc.decode_cdc(deduped, dedup=False)
-    writer = (cdc.quarantine_rows(changes, unparsable).writeStream.format("parquet").option("path", path)
+    not replicated) with their reason, once per offset."""
+    changes, unparsable = cdc.decode_cdc(stream, dedup=False)
+    writer = (first_deliveries(cdc.quarantine_rows(changes, unparsable)).writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return trigger.apply(writer).start()
 

@@ -1,8 +1,6 @@
 """Streaming FX tick archive: every valid quote once, append-only, partitioned by tick date.
 
-Redelivered copies of a message are identical, broker timestamp included, so they are
-dropped with a watermark-bounded dedup on (topic, partition, offset, timestamp): state for an
-offset is kept until the broker clock has moved ``dedup_horizon`` past it. Valid and
+Each offset's first delivery is kept, however late it comes (``offsets.first_deliveries``). Valid and
 rejected quotes go to one Parquet table through the exactly-once file sink, partitioned by
 outcome and tick date; the archive is its valid part, the quarantine its rejected part.
 """
@@ -16,16 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from cellwise.functions.text import utc_date
 from cellwise.operators.forex import classify_ticks
 from cellwise.streaming.cdr import Trigger
+from cellwise.streaming.offsets import first_deliveries
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "ts", "pair_name", "bid_price", "ask_price", "spread",
                    "loaded_at"]
 
 
-def start_tick_archive(stream: DataFrame, table_path: str, checkpoint: str, dedup_horizon: str = "6 hours",
+def start_tick_archive(stream: DataFrame, table_path: str, checkpoint: str,
                        trigger: Trigger = Trigger()) -> StreamingQuery:
-    deduped = (stream.withWatermark("timestamp", dedup_horizon)
-               .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    classified = classify_ticks(deduped).select(
+    classified = classify_ticks(first_deliveries(stream)).select(
         "topic", "partition", "offset", "ts", "pair_name", "bid_price", "ask_price", "spread", "reason",
         F.col("value").cast("string").alias("value_text"),
         F.current_timestamp().alias("loaded_at"),
