@@ -183,6 +183,21 @@ def test_held_out_accuracy(spark):
     assert better.agg(F.sum("score") > F.sum("base_score")).first()[0]
 
 
+def test_rare_words_have_vectors_of_their_own(spark):
+    """Each of 1,500 equally rare words is always followed by the same one of two marks."""
+    draw = random.Random(4)
+    names = [f"w{i}" for i in range(1500)]
+    texts = [" ".join(f"{names[i]} {'even' if i % 2 == 0 else 'odd'}" for i in draw.sample(range(1500), 1500)) for _ in range(12)]
+    table = spark.createDataFrame([(i, t, "en", "s1", 1) for i, t in enumerate(texts)], DOCS)
+    model, _ = language_model.fit(table)
+    number = lambda *found: np.array([model.numbers[w.encode()] for w in found])
+    right = model.pairs.logs(number(*names), number(*(["even", "odd"] * 750)))
+    assert np.mean(right > np.log10(0.8)) > 0.95
+    entries = np.arange(len(model.pairs.own_class))
+    for before in (0, *number("w3", "odd")):
+        assert abs(np.sum(10 ** model.pairs.logs(np.full_like(entries, before), entries)) - 1) < 1e-3
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     for made in (exact_dedup.drop_copies(empty), near_dedup.drop_near_copies(empty), mixing.mixed_documents(empty),
