@@ -10,8 +10,10 @@ among examples kept out of the fit (versions, dates, prices, order numbers) from
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from ipaddress import IPv6Address
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +28,15 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TELLING = re.compile(r"[0-9@]|\(at\)|\[at\]")
+TELLING = re.compile(r"[0-9@]|::|\(at\)|\[at\]")
 
 #: Loose patterns of each kind. All of them start at the edge of a word and read a bounded span.
 LOOSE = {
     "email": re.compile(r"\b[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,63}){1,4}"),
-    "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){3,7}:?[0-9A-Fa-f]{1,4}(?![\w:])"),
     "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4,6}){2,3}(?![\w])"),
-    "phone": re.compile(r"(?<![\w.+])(?:00|\()?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ ./-]{1,2}[0-9]{3,5}(?![\w])"),
 }
+COLONS = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4})?:[0-9A-Fa-f:]{1,38}(?!\w)")
+NUMBERS = re.compile(r"(?<![\w.])[0-9]+(?!\w)(?:[ ./()-]{1,3}[0-9]+(?!\w))*")
 #: Words that speak for each kind, and words that stand before other numbers.
 CUES = {
     "email": {"mail", "email", "contact", "write", "address", "reach"},
@@ -77,6 +79,35 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
+def is_ipv6(text: str) -> bool:
+    try:
+        return bool(IPv6Address(text))
+    except ValueError:
+        return False
+
+
+def proposed_spans(text: str) -> Iterator[tuple[int, int, int]]:
+    """Everything that may be personal data: besides the loose patterns, all forms of IPv6 addresses
+    and all neighbouring groups of 7 to 15 digits."""
+    for kind, pattern in LOOSE.items():
+        yield from ((*m.span(), KINDS.index(kind)) for m in pattern.finditer(text))
+    for m in COLONS.finditer(text):
+        end = m.end() - (m[0][-1] == ":" and m[0][-2:] != "::")
+        if is_ipv6(text[m.start():end]):
+            yield m.start(), end, 1
+    for m in NUMBERS.finditer(text):
+        groups = [g.span() for g in re.compile("[0-9]+").finditer(text, *m.span())]
+        for i, (start, _) in enumerate(groups):
+            digits = 0
+            for a, end in groups[i:]:
+                digits += end - a
+                if digits > 15:
+                    break
+                if digits >= 7:
+                    first = start - (text[start - 1:start] == "+")
+                    yield first - (text[first - 1:first] == "(" and ")" in text[start:end]), end, 3
+
+
 def features(text: str, start: int, end: int, kind: int) -> list[float]:
     """Format of a proposed span, and what stands around it."""
     span = text[start:end]
@@ -90,12 +121,16 @@ def features(text: str, start: int, end: int, kind: int) -> list[float]:
             max(groups, default=0), min(groups, default=0), groups[0] if groups else 0,
             groups[-1] if groups else 0, len(set(digits)), float(12 <= len(digits) <= 19 and luhn(digits)),
             float("." in span), float("/" in span), float("(" in span), float("-" in span), float(":" in span),
-            float(span[:2] in ("19", "20")), sum(c.isalpha() for c in span) / len(span),
+            float(span[:2] in ("19", "20")), float("::" in span), float(span.lstrip("+(")[0] == "0"),
+            float(bool(re.search(r"[0-9][ ./()-]{1,3}$", text[max(0, start - 4):start]))),
+            float(bool(re.match(r"[ ./()-]{1,3}[0-9]", text[end:end + 4]))), sum(c.isalpha() for c in span) / len(span),
             len(near & CUES[KINDS[kind]]), len(near & CUES[""]), float(edge in "#$€£=/_"), float(edge in " \n(:\"'")]
 
 
-def examples(count: int = 6000, seed: int = 5) -> list[tuple[str, int, int, int, int]]:
-    """Made-up sentences with one proposed span each: (text, start, end, kind, whether it is real)."""
+def examples(count: int = 8000, seed: int = 5) -> list[tuple[str, int, int, int, int]]:
+    """Spans proposed in made-up sentences: (text, start, end, kind, whether it is real).
+
+    Parts of a real number are among them, and are not real."""
     random = np.random.default_rng(seed)
     pick = lambda words: words[random.integers(len(words))]
     number = lambda *sizes: [str(random.integers(10**(n - 1), 10**n)) for n in sizes]
@@ -111,23 +146,42 @@ def examples(count: int = 6000, seed: int = 5) -> list[tuple[str, int, int, int,
             return (f"{name()} {pick(['(at)', '[at]', '@'])} {name()}{pick(['.', ' (dot) ', ' [dot] '])}{pick(['com', 'org', 'net'])}"
                     if real else f"{name()} @ {random.integers(1, 99)}.{random.integers(10, 99)}")
         if kind == "ip":
-            return (":".join(f"{random.integers(4096, 65536):x}" for _ in range(8)) if real
-                    else ":".join(f"{random.integers(10, 60)}" for _ in range(4)))
+            groups = [f"{random.integers(1, 65536):x}" for _ in range(8)]
+            if not real:
+                word = lambda: "".join(pick("abcdef") for _ in range(random.integers(1, 5)))
+                return pick([":".join(f"{random.integers(10, 60)}" for _ in range(8)), f"{word()}::{word()}", "::"])
+            first = pick([["fe80"], ["2001", "db8"], ["fd00"], groups[:1], groups[:2]])
+            left, right = random.integers(0, 3), random.integers(0, 4)
+            return pick([":".join(groups), f"{':'.join([*first, *groups[2:2 + left]])}::{':'.join(groups[5:5 + right])}",
+                         f"{':'.join(first)}::{random.integers(1, 100)}"])
         if kind == "card":
             digits = card() if real else "".join(number(16))
             return pick([".", "/", "_", " - "]).join(digits[i:i + 4] for i in range(0, 16, 4))
         if real:
             area, *rest = number(3, 3, 4)
-            return pick([f"({area}) {rest[0]}-{rest[1]}", f"{area}{sep}{rest[0]}{sep}{rest[1]}"])
-        return pick([sep.join(number(4, 3, 3)), sep.join(number(2, 4, 5)), sep.join(["20" + number(2)[0], *number(3, 4)])])
+            zero = "0" + number(pick([2, 3]))[0]
+            return pick([f"({area}) {rest[0]}-{rest[1]}", f"{area}{sep}{rest[0]}{sep}{rest[1]}", area + "".join(rest),
+                         sep.join(["0" + number(1)[0], *number(2, 2, 2, 2)]), zero + sep + number(pick([6, 7, 8]))[0],
+                         zero + sep + sep.join(number(3, 4)), zero + number(pick([7, 8]))[0], f"({zero}) {number(7)[0]}",
+                         sep.join(number(3, 4)), f"00{number(2)[0]}{sep}{area}{sep}{number(7)[0]}"])
+        year = lambda: pick(["19", "20"]) + number(2)[0]
+        day = lambda: f"{random.integers(1, 29):02}"
+        return pick([sep.join(number(4, 3, 3)), sep.join(number(2, 4, 5)), sep.join([year(), *number(3, 4)]),
+                     sep.join([year(), day(), day()]), sep.join([day(), day(), year()]), f"{year()}-{day()}-{day()} {number(4)[0]}",
+                     f"{year()}{pick(['-', '/', ' - '])}{year()}", year() + day() + day(), number(pick([7, 8, 9, 10, 12, 13]))[0],
+                     pick([".", " "]).join(number(pick([1, 2, 3]), 3, 3)), "-".join(number(3, 1, 5, 3, 1)),
+                     sep.join(number(*[pick([1, 2]) for _ in range(random.integers(5, 9))]))])
 
     found = []
     for i in range(count):
-        kind, real = KINDS[i % len(KINDS)], bool(random.integers(2))
+        number_of_kind, real = i % len(KINDS), bool(random.integers(2))
+        kind = KINDS[number_of_kind]
         cue = pick(sorted(CUES[kind if real else ""])) if random.random() < 0.6 else name()
-        text = f"{name()} {name()} {cue}{pick([' ', ': ', ' is '])}"
+        before = f"{name()} {name()} {cue}{pick([' ', ': ', ' is '])}"
         span = made(kind, real)
-        found.append((f"{text}{span} {name()} {name()}", len(text), len(text) + len(span), i % len(KINDS), int(real)))
+        after = f" {random.integers(1, 10)}" if random.random() < 0.1 else ""
+        text, own = f"{before}{span}{after} {name()} {name()}", (len(before), len(before) + len(span))
+        found += [(text, *p, int(real and p[:2] == own)) for p in proposed_spans(text) if p[2] == number_of_kind]
     return found
 
 
@@ -138,8 +192,7 @@ class Judge:
 
     def accepted(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Proposed spans that the trees take, the likeliest first, clear of each other and of ``taken``."""
-        proposed = [(*m.span(), i) for i, kind in enumerate(KINDS) for m in LOOSE[kind].finditer(text)]
-        proposed = [p for p in proposed if all(p[1] <= a or p[0] >= b for a, b, _ in taken)]
+        proposed = [p for p in proposed_spans(text) if all(p[1] <= a or p[0] >= b for a, b, _ in taken)]
         if not proposed:
             return []
         chances = self.trees.predict(np.array([features(text, *p) for p in proposed]))

@@ -145,6 +145,20 @@ def test_certain_personal_data_by_plain_patterns():
     assert judge.accepted("version 2024-05-06 1234", []) == []
 
 
+@pytest.mark.parametrize(("text", "kind"), [
+    *((t, 3) for t in ("01 23 45 67 89", "030 12345678", "0171 2345678", "089/123456", "5595553817", "(559) 555-3817")),
+    *((t, 1) for t in ("fe80::1", "2001:db8::1", "2001:db8:85a3::8a2e:370:7334", "2001:db8:1:2:3:4:5:6"))])
+def test_common_formats_of_personal_data(text, kind):
+    """The numbers and addresses are made up."""
+    before = "please call " if kind == 3 else "login from "
+    assert pii.fitted_judge().accepted(f"{before}{text} today", []) == [(len(before), len(before) + len(text), kind)]
+
+
+@pytest.mark.parametrize("text", ["order 5595553817", "from 2010-2015", "date 2024-05-06", "total 1.234.567", "at 12:34:56", "face::bed"])
+def test_look_alikes_are_no_personal_data(text):
+    assert pii.fitted_judge().accepted(f"the {text} was", []) == []
+
+
 def test_maximal_segments():
     def slow(scores, low, high):
         sums = [(sum(scores[i:j]), -i, -j) for i in range(low, high) for j in range(i + 1, high + 1)]
