@@ -71,17 +71,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
 
 
 def map_texts(df: DataFrame, schema: str, function: Callable[[list], dict[str, Sequence]],
-              binary: bool = False) -> DataFrame:
-    """Append columns computed from ``text``, which is dropped; every other column is kept.
+              binary: bool = False, keep_text: bool = False) -> DataFrame:
+    """Append columns computed from ``text``, which is dropped unless ``keep_text``; every other
+    column is kept, but one with the name of an appended column is replaced.
 
     ``function`` gets the texts of one slice (str, or UTF-8 bytes if ``binary``; null is empty)
     and returns a list for each column of ``schema``. A slice holds a few million characters
     at most, or one longer text, so that memory doesn't follow the size of Arrow's batches.
     """
     added = T._parse_datatype_string(schema)
-    kept = [f for f in df.schema.fields if f.name != "text"]
-    names = [f.name for f in kept]
     kinds = {f.name: f.dataType for f in added.fields}
+    kept = [f for f in df.schema.fields if f.name not in kinds and (keep_text or f.name != "text")]
+    names = [f.name for f in kept]
+    df = df.select("text", *(n for n in names if n != "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
