@@ -79,23 +79,27 @@ class LanguageModel:
 def token_pairs(docs: DataFrame, numbers: dict[bytes, int], own: int) -> DataFrame:
     """(before, after, n): how often each token follows each other one (the end stands before the
     first token). Tokens from number ``own`` on are one."""
-    shared = docs.sparkSession.sparkContext.broadcast({w: i for w, i in numbers.items() if i < own})
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def count(texts: list[bytes]) -> dict[str, np.ndarray]:
         find = shared.value.get
-        found = np.array([0] + [find(w, own) for t in texts for w in tokens_of(t)])
+        found = np.minimum([0] + [find(w, own) for t in texts for w in tokens_of(t)], own)
         pairs, n = np.unique(found[:-1] * (own + 1) + found[1:], return_counts=True)
         return {"before": (pairs // (own + 1)).astype(np.int32), "after": (pairs % (own + 1)).astype(np.int32), "n": n}
 
-    return stage_table(count_texts(docs, "before int, after int, n long", count, binary=True)
-                       .groupBy("before", "after").agg(F.sum("n").alias("n")), "token_pairs")
+    found = stage_table(summed(count_texts(docs, "before int, after int, n long", count, binary=True)), "token_pairs")
+    shared.unpersist()
+    return found
+
+
+def summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
 def in_classes(pairs: DataFrame, side: str, classes: np.ndarray) -> DataFrame:
     """``pairs`` with the tokens of one side replaced by their classes, and summed."""
     table = pa.table({side: np.arange(len(classes), dtype=np.int32), "_class": classes.astype(np.int32)})
-    return (pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(table)), side)
-            .withColumn(side, F.col("_class")).groupBy("before", "after").agg(F.sum("n").alias("n")))
+    return summed(pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(table)), side).withColumn(side, F.col("_class")))
 
 
 def by_token(pairs: DataFrame, side: str, tokens: int, classes: int, width: int,
@@ -132,10 +136,11 @@ def table_of(pairs: DataFrame, rows: int, columns: int) -> np.ndarray:
 
 def split(points: np.ndarray, weights: np.ndarray, classes: int) -> np.ndarray:
     """The class of each point: the class that varies most is halved at its mean until there are enough."""
-    found, last = np.zeros(len(points), dtype=np.int64), 0
+    found, last = np.zeros(len(points), dtype=np.int32), 0
+    weights = weights.astype(np.float32)
 
     def cell(number: int, members: np.ndarray) -> tuple:
-        own, weight = points[members].astype(float), weights[members]
+        own, weight = points[members], weights[members]
         own -= weight @ own / weight.sum()
         values, axes = np.linalg.eigh((own * weight[:, None]).T @ own)
         return -values[-1], number, members, own @ axes[:, -1] > 0
@@ -156,9 +161,8 @@ def like_neighbours(pairs: DataFrame, n: np.ndarray, classes: int, size: int = 1
 
     Neighbours are compared by how far the most frequent tokens stand near them more often than chance.
     """
-    hubs = np.minimum(np.arange(len(n)), classes - 1)
-    after, before = in_classes(pairs, "after", hubs).persist(), in_classes(pairs, "before", hubs).persist()
-    counts = table_of(in_classes(after, "before", hubs), classes, classes)
+    after, before = (summed(pairs.withColumn(side, F.least(side, F.lit(classes - 1)))).persist() for side in ("after", "before"))
+    counts = table_of(summed(after.withColumn("before", F.least("before", F.lit(classes - 1)))), classes, classes)
     total, found = max(counts.sum(), 1), []
     left, right = ((counts.sum(axis=i) + 0.5) / (total + 0.5 * classes) for i in (1, 0))
     axes = np.linalg.svd((counts / total - np.outer(left, right)) / np.sqrt(np.outer(left, right)))
@@ -247,20 +251,23 @@ def fit_pairs(pairs: DataFrame, n: np.ndarray, classes: int, noise: float = 10.0
 
     def follow(own: np.ndarray, real: np.ndarray) -> np.ndarray:
         start = contexts[after_class[own]] @ tokens.T + bias - np.log(noise * plain)
-        return own_vectors(real, noise * real.sum(axis=1, keepdims=True) * plain, tokens, start)
+        found = own_vectors(real, noise * real.sum(axis=1, keepdims=True) * plain, tokens, start)
+        return wide[after_class[own]] + np.pad(found, ((0, 0), (0, 1)))
 
     def lead(own: np.ndarray, real: np.ndarray) -> np.ndarray:
         false = noise * between[:, own_class[own]].T * share[own, None].astype(np.float32)
         return own_vectors(real, false, wide, np.full_like(real, -np.log(noise)))
 
-    size = contexts.shape[1]
-    context = contexts[after_class] + by_token(followers, "before", len(n), classes, size, follow)
-    token = by_token(leaders, "after", len(n), classes, size + 1, lead)
+    size = wide.shape[1]
+    context = by_token(followers, "before", len(n), classes, size, follow)
+    unseen = np.flatnonzero(context[:, -1] == 0)
+    context[unseen] = wide[after_class[unseen]]
+    token = by_token(leaders, "after", len(n), classes, size, lead)
     token[:, -1] += np.log(share)
-    context, tokens = (np.hstack(x) for x in ((context, np.ones((len(n), 1), np.float32)), (tokens, bias[:, None])))
-    norm = np.concatenate([log_total(context[i:i + 5000] @ tokens.T) for i in range(0, len(n), 5000)])
+    tokens = np.hstack([tokens, bias[:, None]])
+    norm = np.concatenate([log_total(context[i:i + 1000] @ tokens.T) for i in range(0, len(n), 1000)])
     inside, order = np.zeros((classes, classes)), np.argsort(own_class)
-    for part in (order[i:i + 5000] for i in range(0, len(n), 5000)):
+    for part in (order[i:i + 1000] for i in range(0, len(n), 1000)):
         found, first = np.unique(own_class[part], return_index=True)
         inside[:, found] += np.add.reduceat(np.exp((wide @ token[part].T).astype(float)), first, axis=1)
     return TokenPairs(after_class, own_class, context, tokens, token, wide, norm, np.log(np.maximum(inside, 1e-300)))
