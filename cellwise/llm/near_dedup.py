@@ -12,12 +12,13 @@ components. Equal texts are one node throughout, whatever the number of their co
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +57,13 @@ def word_hashes(text: str) -> np.ndarray:
 
 @dataclass
 class WordWeights:
-    """Inverse document frequencies of the most frequent words; all others weigh ``rare``."""
+    """Inverse document frequencies of words, by their slots."""
 
-    words: np.ndarray
-    weights: np.ndarray
-    rare: float
+    levels: np.ndarray
+    weights: np.ndarray  # by level
 
     def of(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(words), self.rare, dtype=np.float32)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.weights[at], np.float32(self.rare))
+        return self.weights[self.levels[words % np.uint64(len(self.levels))]]
 
     def shingles(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's distinct shingles in order, and their weights. A text of fewer than five
@@ -83,20 +80,40 @@ class WordWeights:
         return found, (mean[first] * counts).astype(np.float32)
 
 
-def word_weights(docs: DataFrame, most_words: int = 65_536) -> WordWeights:
-    """Weights from the number of documents that hold each word, counted over all documents."""
-    def count(texts: list[str]) -> dict[str, list]:
-        words, n = np.unique(np.concatenate([np.unique(word_hashes(t)) for t in texts]), return_counts=True)
-        return {"word": words.view(np.int64), "n": n}
+def slot_levels(texts: DataFrame, hashes: Callable[[str], np.ndarray], slots: int = 2**22) -> np.ndarray:
+    """In how many texts each slot's hashes occur, as a level: 0 for none or one, then
+    eight levels for each doubling.
+
+    Hashes are dealt over ``slots`` of one byte each, which the tasks fill in. All hashes are counted,
+    and what reaches the driver has the same size for any corpus.
+    """
+    def count(values: list[str]) -> dict[str, np.ndarray]:
+        found = np.concatenate([np.unique(hashes(t)) for t in values]) % np.uint64(slots)
+        slot, n = np.unique(found, return_counts=True)
+        return {"slot": slot.astype(np.int32), "n": n}
+
+    block = 2**16
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for found in batch["found"]:
+                levels, own = np.zeros(block, dtype=np.uint8), found.values
+                levels[own.field("slot").to_numpy() % block] = np.ceil(8 * np.log2(own.field("n").to_numpy()))
+                packed.append(levels.tobytes())
+            yield pa.RecordBatch.from_arrays([batch["block"], pa.array(packed, pa.binary())], ["block", "levels"])
 
-    total = docs.count()
-    top = (count_texts(docs, "word long, n long", count).groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(most_words).toPandas())
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    weights = np.log1p(total / top["n"].to_numpy(float))
-    return WordWeights(words[order], weights[order].astype(np.float32),
-                       float(weights.max()) if len(top) else 1.0)
+    counts = count_texts(texts, "slot int, n long", count).groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
+    blocks = counts.groupBy(F.floor(F.col("slot") / block).alias("block")).agg(F.collect_list(F.struct("slot", "n")).alias("found"))
+    levels = np.zeros(slots, dtype=np.uint8)
+    for row in blocks.mapInArrow(pack, "block long, levels binary").toLocalIterator():
+        levels[row["block"] * block:(row["block"] + 1) * block] = np.frombuffer(row["levels"], dtype=np.uint8)
+    return levels
+
+
+def word_weights(docs: DataFrame) -> WordWeights:
+    """Weights from the number of documents that hold each word, counted over all documents."""
+    return WordWeights(slot_levels(docs, word_hashes), np.log1p(docs.count() / 2 ** (np.arange(256) / 8)).astype(np.float32))
 
 
 def band_keys(shingles: np.ndarray, weights: np.ndarray, step: int = 256) -> np.ndarray:
@@ -185,7 +202,7 @@ def compare_within(members: DataFrame, texts: DataFrame, weights, threshold: flo
             .join(texts, "node").groupBy("same").applyInPandas(link, "node string, rep string"))
 
 
-def rare_shingle_buckets(texts: DataFrame, weights, threshold: float, slots: int = 2**22) -> DataFrame:
+def rare_shingle_buckets(texts: DataFrame, weights, threshold: float) -> DataFrame:
     """(bucket, node): texts whose similarity reaches ``threshold`` share a bucket.
 
     Shingles are put in one order, those in few texts first. Of two sets that reach the threshold,
@@ -193,26 +210,16 @@ def rare_shingle_buckets(texts: DataFrame, weights, threshold: float, slots: int
     ``(1 - threshold) / (1 + threshold)`` of its weight, and the heavier one has it in its first
     ``1 - threshold``. Only these shingles are buckets, one for each class of similar weights, so
     a passage in many texts brings none together unless they hold little else. The number of texts
-    is counted for ``slots`` groups of shingles: any order gives whole results, and the counts
-    have a fixed size.
+    is known for slots of shingles only: any order gives whole results.
     """
-    def count(values: list[str]) -> dict[str, np.ndarray]:
-        found = np.concatenate([weights.value.shingles(t)[0] for t in values]) % np.uint64(slots)
-        slot, n = np.unique(found, return_counts=True)
-        return {"slot": slot.astype(np.int32), "n": n}
-
-    shared = (count_texts(texts, "slot int, n long", count).groupBy("slot").agg(F.sum("n").alias("n"))
-              .where("n > 1").toPandas())
-    table = np.ones(slots, dtype=np.int32)
-    table[shared["slot"].to_numpy()] = np.minimum(shared["n"], 2**31 - 1)
-    table = texts.sparkSession.sparkContext.broadcast(table)
+    table = texts.sparkSession.sparkContext.broadcast(slot_levels(texts, lambda t: weights.value.shingles(t)[0]))
 
     def first_shingles(text: str) -> tuple[np.ndarray, int, float]:
         found, own = weights.value.shingles(text)
-        n, total = table.value[found % np.uint64(slots)], own.sum(dtype=float)
+        n, total = table.value[found % np.uint64(len(table.value))], own.sum(dtype=float)
         order = np.lexsort((found, n))
         before = (np.cumsum(own[order], dtype=float) - own[order]) / total - 1e-6
-        order, before = order[n[order] > 1], before[n[order] > 1]
+        order, before = order[n[order] > 0], before[n[order] > 0]
         leads = int((before <= (1 - threshold) / (1 + threshold)).sum())
         return found[order[before <= 1 - threshold]].view(np.int64), leads, total
 
