@@ -131,8 +131,8 @@ def sha256_hex(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """``docs`` without text, with n_tokens, ids (array of int) and decoded text.
+def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, keep_text: bool = False) -> DataFrame:
+    """``docs``, without text unless ``keep_text``, with n_tokens, ids (array of int) and decoded text.
 
     Texts of any length are encoded whole. A null or empty text has no ids and decodes to an
     empty text. The text of a special token becomes that token, as in the tokenizers library.
@@ -146,7 +146,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
         ids = [np.array(i.split(","), dtype=np.int32) if i else np.empty(0, np.int32) for i, _ in found]
         return {"n_tokens": [len(i) for i in ids], "ids": ids, "decoded": [d for _, d in found]}
 
-    return map_texts(docs, "n_tokens long, ids array<int>, decoded string", encode)
+    return map_texts(docs, "n_tokens long, ids array<int>, decoded string", encode, keep_text=keep_text)
 
 
 def encoding_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

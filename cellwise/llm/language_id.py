@@ -105,7 +105,7 @@ class LanguageModels:
             out = out + np.where(there[:, None], shares.values[row], 0.0)
         return out
 
-    def cross_entropies(self, text: str, step: int = 1_000_000) -> tuple[int, np.ndarray]:
+    def cross_entropies(self, text: str, step: int = 250_000) -> tuple[int, np.ndarray]:
         """Number of letters and separators, and nats for each of them in each language."""
         codes = letters(text)
         total, n = np.zeros(len(self.languages)), len(codes) - ORDER + 1
@@ -209,8 +209,8 @@ def fit(docs: DataFrame, training: Column, max_documents: int = 2_000) -> Langua
     return models
 
 
-def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``docs`` without text, with lang_pred, score, cross_entropy (nats a letter) and accepted.
+def predict_languages(docs: DataFrame, models: LanguageModels, keep_text: bool = False) -> DataFrame:
+    """``docs``, without text unless ``keep_text``, with lang_pred, score, cross_entropy (nats a letter) and accepted.
 
     A text that is null or has no letter, or any text if no language was learned, is ``und``
     with score 0 and isn't accepted. Whole texts are read. Other columns pass through.
@@ -223,7 +223,7 @@ def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         return dict(zip(("lang_pred", "score", "cross_entropy", "accepted"),
                         map(list, zip(*found, strict=True)), strict=True))
 
-    return map_texts(docs, "lang_pred string, score double, cross_entropy double, accepted boolean", predict)
+    return map_texts(docs, "lang_pred string, score double, cross_entropy double, accepted boolean", predict, keep_text=keep_text)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,5 +237,4 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def known_language_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose text isn't accepted as any language of the table's own labels."""
     models = fit(docs, F.lit(True))
-    marked = predict_languages(docs.withColumn("body", F.col("text")), models)
-    return marked.where("accepted").withColumnRenamed("body", "text").select(*docs.columns)
+    return predict_languages(docs, models, keep_text=True).where("accepted").select(*docs.columns)
