@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text back."""
-    encoded = encode_documents(docs.select(*DOCUMENT_COLUMNS).withColumn("body", docs["text"]))
+    encoded = encode_documents(docs.select(*DOCUMENT_COLUMNS), keep_text=True)
     return encoded.selectExpr("doc_id", "lang", "source", "n_tokens", "ids",
-                              "decoded = coalesce(body, '') as round_trip")
+                              "decoded = coalesce(text, '') as round_trip")
 
 
 STAGES = [
