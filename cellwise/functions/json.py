@@ -8,13 +8,20 @@ where a number is expected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_json_text(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+def with_json(messages: DataFrame) -> DataFrame:
+    """Add ``_text``, the UTF-8 text of ``value``, and ``_j``, its VARIANT.
+
+    ``_j`` is NULL unless the text is one JSON value and nothing else. The parser ignores what stands
+    after a value, so the text is parsed as the first item of a list that ends with the text's length.
+    """
+    listed = F.concat(F.lit("["), "_text", F.lit(","), F.length("_text"), F.lit("]"))
+    whole = F.try_variant_get("_list", "$[1]", "int") == F.length("_text")
+    return (messages.withColumn("_text", utf8_text(F.col("value"))).withColumn("_list", F.try_parse_json(listed))
+            .withColumn("_j", F.when(whole, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list"))
 
 
 def utf8_text(binary: Column) -> Column:
@@ -32,8 +39,7 @@ def json_type(variant: Column) -> Column:
 
 def is_object_text(text: Column, variant: Column) -> Column:
     """True when ``variant`` (parsed from ``text``) is a JSON object: valid JSON that opens with
-    '{' and ends with '}', as the parser ignores text after the value. Cheap for large messages,
-    unlike typing the whole value."""
+    '{' and ends with '}'. Cheap for large messages, unlike typing the whole value."""
     whole = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
     return F.coalesce(variant.isNotNull() & whole, F.lit(False))
 

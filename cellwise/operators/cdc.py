@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.functions.json import is_object_text, parse_json_text, utf8_text
+from cellwise.functions.json import is_object_text, json_type, with_json
 from cellwise.functions.once import evaluate_once
 
 
@@ -61,8 +61,7 @@ def parse_cdc(log: DataFrame, dedup: bool = True) -> DataFrame:
     for consumers that are indifferent to copies).
     """
     distinct = log.dropDuplicates(["topic", "partition", "offset"]) if dedup else log
-    parsed = (distinct.withColumn("_text", utf8_text(F.col("value")))
-              .withColumn("_j", parse_json_text(F.col("_text"))))
+    parsed = with_json(distinct)
     is_obj = is_object_text(F.col("_text"), F.col("_j"))
     bare = is_obj & _envelope_has("$")
     wrapped = is_obj & _envelope_has("$.payload")
@@ -97,7 +96,7 @@ def decode_cdc(log: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame
     key_id = (F.when(table.isin("accounts", "addresses"), from_side("account_id", T.LongType()))
               .when(table == "devices", from_side("device_id", T.LongType())))
     changes = evaluate_once(parsed.filter(F.col("env").isNotNull()).select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", "timestamp",
         F.try_variant_get(F.col("env"), "$.op", "string").alias("op"),
         table.alias("table_name"),
         "shape",
@@ -116,23 +115,34 @@ def decode_cdc(log: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame
 
 
 def quarantine_rows(changes: DataFrame, unparsable: DataFrame) -> DataFrame:
-    """Messages never applied to a replica: unparsable values, and parsable events of tables
-    that are not replicated (reason 'unknown_table')."""
-    unknown = changes.filter(~F.col("table_name").isin(*REPLICAS) | F.col("table_name").isNull()).select(
-        "topic", "partition", "offset", F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("string").alias("value_text"), F.lit("unknown_table").alias("reason"))
-    return unparsable.unionByName(unknown)
+    """Messages that can never be applied to a replica, with the first reason: 'unparsable' values,
+    an 'unknown_table', an 'unknown_op', or a change whose row is missing or has no integer key
+    ('missing_key'). The row is 'before' for deletes, else 'after'."""
+    table, op = F.col("table_name"), F.col("op")
+    side = F.when(op == DELETE_OP, F.lit("before")).otherwise(F.lit("after"))
+
+    def key_type(name: str) -> Column:
+        return json_type(F.when(side == "before", F.try_variant_get("env", f"$.before.{name}", "variant"))
+                         .otherwise(F.try_variant_get("env", f"$.after.{name}", "variant")))
+
+    keyed = F.when(table == "devices", key_type("device_id")).otherwise(key_type("account_id")) == "BIGINT"
+    reason = (F.when(~F.coalesce(table.isin(*REPLICAS), F.lit(False)), "unknown_table")
+              .when(~F.coalesce(op.isin(*UPSERT_OPS, DELETE_OP), F.lit(False)), "unknown_op")
+              .when(~F.coalesce(keyed, F.lit(False)), "missing_key"))
+    rejected = changes.select("topic", "partition", "offset", F.lit(None).cast("timestamp").alias("timestamp"),
+                              F.lit(None).cast("string").alias("value_text"), reason.alias("reason"))
+    return unparsable.unionByName(rejected.where("reason is not null"))
 
 
-def changes_for(changes: DataFrame, spec: ReplicaSpec) -> DataFrame:
-    """Changes of one table in replica shape: key, op, log position and the row's columns.
+def changes_for(changes: DataFrame, spec: ReplicaSpec, *extra: str) -> DataFrame:
+    """Changes of one table in replica shape: key, op, log position, the row's and ``extra`` columns.
 
     Deletes carry the key from 'before' and NULL columns.
     """
     is_upsert = F.col("op").isin(*UPSERT_OPS)
     cols = [F.when(is_upsert, _row_field("after", name, dtype)).alias(name) for name, dtype in spec.columns]
     return changes.filter((F.col("table_name") == spec.table) & F.col("op").isin(*UPSERT_OPS, DELETE_OP)).select(
-        F.col("key_id").alias("_key"), "op", "partition", "offset", *cols)
+        F.col("key_id").alias("_key"), "op", "partition", "offset", *cols, *extra)
 
 
 def apply_changes(table_changes: DataFrame, spec: ReplicaSpec, deletes: str = "apply") -> DataFrame:

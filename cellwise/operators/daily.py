@@ -96,3 +96,21 @@ def file_usage_events(data_drops: DataFrame, voice_drops: DataFrame) -> DataFram
             & F.col("ts").isNotNull() & F.col("_ok"))
     return lines.filter(keep).select("msisdn", utc_date(F.col("ts")).alias("date"), "usage_type",
                                      "up", "down", "secs")
+
+
+def reconcile(files: DataFrame, feed: DataFrame) -> DataFrame:
+    """Usage of two daily tables side by side, with a status per subscriber, day and type:
+    'files_only', 'feed_only', 'equal' or 'differs'. A side without the key has 0."""
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select("msisdn", "date", "usage_type", F.lit(name).alias("side"), F.col("total_call_seconds").alias("seconds"),
+                            F.try_add("total_up_bytes", "total_down_bytes").alias("bytes"))
+
+    def of(name: str, column: str):
+        return F.coalesce(F.max(F.when(F.col("side") == name, F.col(column))), F.lit(0))
+
+    both = side(files, "file").unionByName(side(feed, "feed")).groupBy("msisdn", "date", "usage_type").agg(
+        F.min("side").alias("least"), F.max("side").alias("most"),
+        *(of(name, column).alias(f"{name}_{column}") for column in ("bytes", "seconds") for name in ("file", "feed")))
+    same = (F.col("file_bytes") == F.col("feed_bytes")) & (F.col("file_seconds") == F.col("feed_seconds"))
+    status = F.when(F.col("most") == "feed", "feed_only").when(F.col("least") == "file", "files_only").when(same, "equal").otherwise("differs")
+    return both.select("msisdn", "date", "usage_type", status.alias("status"), "file_bytes", "feed_bytes", "file_seconds", "feed_seconds")

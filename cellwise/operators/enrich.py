@@ -8,7 +8,8 @@ hour, is a broadcast candidate, and only behind a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def enrich_users(hourly: DataFrame, dimensions: DataFrame) -> DataFrame:
@@ -33,3 +34,36 @@ def enrich_fx(hourly: DataFrame, rates: DataFrame) -> DataFrame:
     """Left join to the rates of exactly the same hour; no as-of fill, no conversion."""
     joined = hourly.join(rates.select("hour_start", "rates"), "hour_start", "left")
     return joined.select(*hourly.columns, "rates")
+
+
+def quoted_currency(pair: Column, home: str = "ZAR") -> Column:
+    """The other currency of a six-letter pair with ``home`` on one side; NULL for any other pair."""
+    left, right = F.left(pair, F.lit(3)), F.right(pair, F.lit(3))
+    return F.when(F.length(pair) == 6, F.when((right == home) & (left != home), left).when((left == home) & (right != home), right))
+
+
+def known_rates(hourly_candles: DataFrame, hours: DataFrame) -> DataFrame:
+    """(hour_start, rates) for each of ``hours``: each quoted pair's last close up to then, however old.
+
+    ``rates`` is an array of (pair, currency, rate), with a NULL rate before the pair's first candle.
+    Pairs and hours are few beside the usage, and stay one row per hour.
+    """
+    quoted = hourly_candles.where(quoted_currency(F.col("pair")).isNotNull())
+    pairs = [r[0] for r in quoted.select("pair").distinct().collect()]
+    wanted = hours.select(F.explode(F.array(*map(F.lit, pairs)) if pairs else F.array().cast("array<string>")).alias("pair"),
+                          "hour_start", F.lit(True).alias("wanted"))
+    candles = quoted.select("pair", F.col("window_start").alias("hour_start"), "close")
+    rows = wanted.unionByName(candles, allowMissingColumns=True).groupBy("pair", "hour_start").agg(
+        F.max("close").alias("close"), F.max("wanted").alias("wanted"))
+    last = F.last("close", ignorenulls=True).over(Window.partitionBy("pair").orderBy("hour_start"))
+    return rows.withColumn("rate", last).where("wanted").groupBy("hour_start").agg(
+        F.collect_list(F.struct("pair", quoted_currency(F.col("pair")).alias("currency"), "rate")).alias("rates"))
+
+
+def in_currencies(hourly: DataFrame, rates: DataFrame, home: str = "ZAR") -> DataFrame:
+    """Hourly cost in each quoted currency. A pair that ends in ``home`` gives the currency's price, so the
+    cost is divided by it; one that starts with it multiplies. NULL without a rate or for a rate of 0."""
+    rows = hourly.join(rates, "hour_start").select("msisdn", "hour_start", "hour_cost_zar", F.inline("rates"))
+    cost = F.when(F.col("pair").startswith(home), F.col("hour_cost_zar") * F.col("rate")).otherwise(
+        F.try_divide("hour_cost_zar", "rate"))
+    return rows.select("msisdn", "hour_start", "pair", "currency", "rate", cost.alias("cost"))

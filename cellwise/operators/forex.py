@@ -19,14 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.functions.json import field_of, is_object_text, json_type, parse_json_text, scalar_text, utf8_text
+from cellwise.functions.json import field_of, is_object_text, json_type, scalar_text, with_json
 from cellwise.functions.once import evaluate_once
-from cellwise.functions.text import floor_to_seconds
+from cellwise.functions.text import floor_to_seconds, format_micros
 
 # Quote time text, first form: 'yyyy-MM-dd HH:mm:ss.f' with 1-6 fraction digits.
 TICK_TIME_PRIMARY = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{1,6})\z"
 # Quote time text, fallback after removing every 'Z': ISO date, space or 'T', time, optional fraction.
-TICK_TIME_ISO = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?\z"
+TICK_TIME_ISO = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?\z"
 
 TICK_FIELDS = ("timestamp", "pair_name", "bid_price", "ask_price", "spread")
 MAX_PAIR_NAME = 10
@@ -48,7 +48,7 @@ def tick_time(text: Column) -> Column:
     primary = F.when(text.rlike(TICK_TIME_PRIMARY),
                      _utc(F.regexp_extract(text, TICK_TIME_PRIMARY, 1), F.regexp_extract(text, TICK_TIME_PRIMARY, 2)))
     stripped = F.regexp_replace(text, "Z", "")
-    fraction = F.substring(F.regexp_extract(stripped, TICK_TIME_ISO, 3), 1, 7)
+    fraction = F.regexp_extract(stripped, TICK_TIME_ISO, 3)
     iso = F.when(stripped.rlike(TICK_TIME_ISO),
                  _utc(F.regexp_extract(stripped, TICK_TIME_ISO, 1),
                       F.concat(F.regexp_extract(stripped, TICK_TIME_ISO, 2), fraction)))
@@ -77,8 +77,7 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
     """Each quote message with its typed fields and the first reason it is rejected (or NULL)."""
     extra = [c for c in ("timestamp",) if c in messages.columns]
     keys = ["topic", "partition", "offset", *extra, "value"]
-    parsed = (messages.withColumn("_text", utf8_text(F.col("value")))
-              .withColumn("_j", parse_json_text(F.col("_text"))))
+    parsed = with_json(messages)
     # Each field is looked up once; the rules below read these columns.
     fields = parsed.select(
         *keys, is_object_text(F.col("_text"), F.col("_j")).alias("_obj"),
@@ -108,6 +107,17 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
                          ["reason", "ts", "pair_name", *prices])
 
 
+def tick_messages(ticks: DataFrame, topic: str = "tick-data") -> DataFrame:
+    """Each quote as a clean message (topic, key, value), keyed by pair and minute.
+
+    The value is a JSON object with the time to the microsecond and the prices as numbers.
+    """
+    minute = F.date_format("ts", "yyyy-MM-dd HH:mm")
+    value = F.to_json(F.struct(format_micros(F.col("ts")).alias("timestamp"), "pair_name", "bid_price", "ask_price", "spread"))
+    return ticks.select(F.lit(topic).alias("topic"), F.encode(F.concat("pair_name", F.lit("-"), minute), "UTF-8").alias("key"),
+                        value.alias("value"))
+
+
 def ticks_to_prices(ticks: DataFrame, price: str = "mid") -> DataFrame:
     """Candle input: price is the bid/ask mid (or 'bid' / 'ask'), volume 1 per quote, seq the offset."""
     if price == "mid":

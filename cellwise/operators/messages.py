@@ -18,9 +18,8 @@ from cellwise.functions.json import (
     field_of,
     is_object_text,
     json_type,
-    parse_json_text,
     scalar_text,
-    utf8_text,
+    with_json,
 )
 from cellwise.functions.once import evaluate_once
 from cellwise.functions.tariff import BINARY_TARIFF, Tariff
@@ -129,9 +128,7 @@ def _decode_cdr_messages(df: DataFrame, data_topics: Sequence[str], voice_topics
     # Each JSON value is parsed once, and each field is looked up once into its own column;
     # the rules below only read those columns.
     keys = ["topic", "partition", "offset", "received_at", "route", "is_duplicate"]
-    parsed = (df.withColumn("route", route_of(F.col("topic"), data_topics, voice_topics))
-              .withColumn("_text", utf8_text(F.col("value")))
-              .withColumn("_j", parse_json_text(F.col("_text"))))
+    parsed = with_json(df.withColumn("route", route_of(F.col("topic"), data_topics, voice_topics)))
     fields = parsed.select(
         *keys,
         is_object_text(F.col("_text"), F.col("_j")).alias("_obj"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellwise.functions.text import floor_to_seconds, format_micros, is_complete_csv
 from cellwise.operators import daily as daily_ops
-from cellwise.operators import drops, sessions, usage
+from cellwise.operators import drops, sessions, towers, usage
 from cellwise.session import run_folder
 from cellwise.sources import sinks
 from cellwise.sources.fs import list_batches, path_exists
@@ -102,6 +102,17 @@ def daily_usage_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/daily_usage").select(*daily_ops.DAILY_COLUMNS)
 
 
+def tower_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the table of hourly tower load."""
+    out = run_folder(spark, "tower_load_job")
+    cdr = sinks.materialize(spark, unified_cdr(spark, base_dir).drop("other_meta"), f"{out}/cdr")
+    return sinks.materialize(spark, towers.tower_load(cdr), f"{out}/tower_load")
+
+
+def tower_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return towers.tower_moves(unified_cdr(spark, base_dir), 1800)
+
+
 # ---- CSV export ----------------------------------------------------------------------
 
 def export_cdr_csv_files(data_drops: DataFrame, voice_drops: DataFrame, path: str) -> None:

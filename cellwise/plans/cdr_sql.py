@@ -264,3 +264,35 @@ SELECT cdr_type AS kind, date_trunc('hour', event_ts) AS hour,
        CAST(count(*) AS BIGINT) AS lines
 FROM cdr GROUP BY 1, 2
 """
+
+TOWER_MOVES_SQL = f"""
+WITH seen AS (
+  SELECT msisdn, event_ts, tower_id,
+         lag(tower_id) OVER w AS from_tower, lag(event_ts) OVER w AS from_ts
+  FROM ({UNIFY_CDR_SQL}) WHERE tower_id IS NOT NULL WINDOW w AS (PARTITION BY msisdn ORDER BY event_ts, tower_id)
+)
+SELECT CAST(event_ts AS DATE) AS date, from_tower, tower_id AS to_tower, count(*) AS moves, count(DISTINCT msisdn) AS subscribers
+FROM seen WHERE from_tower <> tower_id AND epoch(date_trunc('second', event_ts)) - epoch(date_trunc('second', from_ts)) <= 1800
+GROUP BY ALL
+"""
+
+# Calls in progress are counted at each hour's start and at each call's start, where alone the number can peak.
+TOWER_LOAD_SQL = f"""
+WITH cdr AS (
+  SELECT *, date_trunc('hour', event_ts) AS hour_start FROM ({UNIFY_CDR_SQL}) WHERE tower_id IS NOT NULL
+), load AS (
+  SELECT tower_id, hour_start, count(DISTINCT msisdn) AS subscribers, count(*) FILTER (cdr_type = 'voice') AS calls,
+         CAST(coalesce(sum(bytes) FILTER (cdr_type = 'data'), 0) AS BIGINT) AS data_bytes
+  FROM cdr GROUP BY ALL
+), calls AS (
+  SELECT tower_id, hour_start, epoch_us(event_ts) AS s, epoch_us(event_ts) + least(duration_sec, 10000000000) * 1000000 AS e
+  FROM cdr WHERE cdr_type = 'voice' AND duration_sec > 0
+), moments AS (
+  SELECT tower_id, hour_start, epoch_us(hour_start) AS t FROM load UNION SELECT tower_id, hour_start, s FROM calls
+), busy AS (
+  SELECT m.tower_id, m.hour_start, m.t, count(c.s) AS n
+  FROM moments m LEFT JOIN calls c ON c.tower_id = m.tower_id AND c.s <= m.t AND c.e > m.t GROUP BY ALL
+)
+SELECT l.*, b.peak_calls FROM load l
+JOIN (SELECT tower_id, hour_start, max(n) AS peak_calls FROM busy GROUP BY ALL) b USING (tower_id, hour_start)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.operators import cdc
+from cellwise.operators import accounts, cdc
 from cellwise.session import run_folder
 from cellwise.sources import sinks
 from cellwise.sources.tables import read_table
@@ -57,6 +57,14 @@ def cdc_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.quarantine_rows(decoded, unparsable).select("topic", "partition", "offset", "reason")
 
 
+def account_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.account_history(changes(spark, base_dir, dedup=False))
+
+
+def device_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.device_registry(changes(spark, base_dir, dedup=False))
+
+
 def run_cdc_replication(spark: SparkSession, crm_log: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Decode the change log, route events by ``source.table`` and replace the three replicas.
 

@@ -109,3 +109,43 @@ SELECT w.phone_number AS msisdn, w.account_id, w.owner_name, w.email, ad.city, a
 FROM w LEFT JOIN ad ON ad.account_id = w.account_id LEFT JOIN dc ON dc.account_id = w.account_id
 WHERE w.rn = 1
 """
+
+ACCOUNT_CHANGES_CTE = f"""{CHANGES_CTE}, timed AS (
+  SELECT c."partition", c."offset", c.op, c.env,
+         CAST(json_extract_string(c.env, CASE WHEN c.has_after THEN '$.after.account_id' ELSE '$.before.account_id' END) AS BIGINT) AS key,
+         coalesce(make_timestamp(CAST(json_extract_string(c.env, '$.source.ts_ms') AS BIGINT) * 1000), CAST(d.timestamp AS TIMESTAMP)) AS changed
+  FROM changes c JOIN d ON d.topic = c.topic AND d."partition" = c."partition" AND d."offset" = c."offset"
+  WHERE c.table_name = 'accounts' AND c.op IN ('c', 'u', 'r', 'd')
+), monotone AS (
+  SELECT *, max(changed) OVER (PARTITION BY key ORDER BY "offset", "partition") AS valid_from FROM timed
+), periods AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY key ORDER BY "offset", "partition") AS valid_to FROM monotone
+)"""
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH {ACCOUNT_CHANGES_CTE}
+SELECT CAST(json_extract_string(env, '$.after.account_id') AS BIGINT) AS account_id,
+       row_number() OVER (PARTITION BY key ORDER BY "offset", "partition") AS version,
+       json_extract_string(env, '$.after.owner_name') AS owner_name, json_extract_string(env, '$.after.email') AS email,
+       json_extract_string(env, '$.after.phone_number') AS phone_number,
+       make_timestamp(CAST(json_extract_string(env, '$.after.modified_ts') AS BIGINT)) AS modified_ts, valid_from, valid_to
+FROM periods WHERE op <> 'd'
+"""
+
+DEVICE_REGISTRY_SQL = f"""
+WITH {CHANGES_CTE}, own AS (
+  SELECT "offset" AS o, op, json_extract(env, '$.after') AS a,
+         CAST(json_extract_string(env, CASE WHEN has_after THEN '$.after.device_id' ELSE '$.before.device_id' END) AS BIGINT) AS device_id
+  FROM changes WHERE table_name = 'devices' AND op IN ('c', 'u', 'r', 'd')
+), live AS (
+  SELECT * FROM own w WHERE NOT EXISTS (
+    SELECT 1 FROM own x WHERE x.op = 'd' AND x.device_id = w.device_id AND x.o >= w.o)
+)
+SELECT device_id, CAST(json_extract_string(arg_min(a, o), '$.account_id') AS BIGINT) AS account_id,
+       json_extract_string(arg_max(a, o), '$.device_name') AS device_name,
+       json_extract_string(arg_max(a, o), '$.device_type') AS device_type,
+       json_extract_string(arg_max(a, o), '$.device_os') AS device_os,
+       make_timestamp(CAST(json_extract_string(arg_max(a, o), '$.modified_ts') AS BIGINT)) AS modified_ts,
+       make_timestamp(CAST(json_extract_string(arg_min(a, o), '$.modified_ts') AS BIGINT)) AS registered_ts
+FROM live GROUP BY device_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwise.operators import forex
 from cellwise.session import run_folder
@@ -36,6 +37,13 @@ def ticks_to_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices(spark, base_dir)
 
 
+def publish_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid quotes as clean messages, written to a message log and read back."""
+    out = run_folder(spark, "publish_ticks")
+    sinks.write_message_log(forex.tick_messages(ticks(spark, base_dir)), f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages").select("topic", "key", F.col("value").cast("string").alias("value"))
+
+
 def ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     return candles(spark, base_dir, 60)
 

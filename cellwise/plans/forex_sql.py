@@ -129,3 +129,11 @@ FX_INDICATORS_SQL = f"""
 WITH {INDICATORS_CTE}
 SELECT pair, window_start, open, high, low, close, volume, ema8, ema21, atr8, atr21 FROM ind
 """
+
+PUBLISH_TICKS_SQL = f"""
+SELECT 'tick-data' AS topic, encode(pair_name || '-' || strftime(ts, '%Y-%m-%d %H:%M')) AS key,
+       '{{"timestamp":"' || strftime(ts, '%Y-%m-%d %H:%M:%S.%f') || '","pair_name":' || to_json(pair_name)
+       || ',"bid_price":' || CAST(bid_price AS VARCHAR) || ',"ask_price":' || CAST(ask_price AS VARCHAR)
+       || ',"spread":' || CAST(spread AS VARCHAR) || '}}' AS value
+FROM ({DECODE_TICKS_SQL})
+"""

@@ -66,6 +66,14 @@ def daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_usage_table(spark, base_dir)
 
 
+def usage_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily usage from dropped files against that of the network feed, leaving out re-published file lines."""
+    files = daily_ops.daily_usage(daily_ops.file_usage_events(
+        read_table(spark, base_dir, "data_drops"), read_table(spark, base_dir, "voice_drops")))
+    feed = _log(spark, base_dir).where(F.col("topic").isin("cdr_data", "cdr_voice"))
+    return daily_ops.reconcile(files, daily_ops.daily_usage(messages.usage_events(messages.classify_cdr_messages(feed))))
+
+
 def daily_usage_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     events = messages.usage_events(classified(spark, base_dir), rename_video_calls=False)
     return daily_ops.daily_usage_latest(events)

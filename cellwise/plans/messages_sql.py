@@ -4,7 +4,7 @@
 by receive order, routing by topic, JSON decoding and the ordered reject reasons.
 """
 
-from cellwise.plans.cdr_sql import INT_RE, TIME_RE
+from cellwise.plans.cdr_sql import DAILY_USAGE_FROM_FILES_SQL, INT_RE, TIME_RE
 
 
 def _ts(col: str) -> str:
@@ -252,3 +252,16 @@ SELECT topic, "partition", "offset", event_ts, msisdn, route AS cdr_type,
        tower_id
 FROM classified WHERE reason IS NULL
 """
+
+FEED_USAGE_SQL = DAILY_USAGE_SQL.replace("FROM cdr_log", "FROM (SELECT * FROM cdr_log WHERE topic IN ('cdr_data', 'cdr_voice'))")
+
+USAGE_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT *, total_up_bytes + total_down_bytes AS b FROM ({DAILY_USAGE_FROM_FILES_SQL})),
+     m AS (SELECT *, total_up_bytes + total_down_bytes AS b FROM ({FEED_USAGE_SQL}))
+SELECT msisdn, date, usage_type,
+       CASE WHEN m.b IS NULL THEN 'files_only' WHEN f.b IS NULL THEN 'feed_only'
+            WHEN f.b = m.b AND f.total_call_seconds = m.total_call_seconds THEN 'equal' ELSE 'differs' END AS status,
+       CAST(coalesce(f.b, 0) AS BIGINT) AS file_bytes, CAST(coalesce(m.b, 0) AS BIGINT) AS feed_bytes,
+       CAST(coalesce(f.total_call_seconds, 0) AS BIGINT) AS file_seconds, CAST(coalesce(m.total_call_seconds, 0) AS BIGINT) AS feed_seconds
+FROM f FULL JOIN m USING (msisdn, date, usage_type)
+"""

@@ -41,6 +41,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: Seq
     return spark.read.parquet(path)
 
 
+def store_in_catalog(df: DataFrame, name: str, path: str) -> None:
+    """Store ``df`` at ``path`` as the catalog table ``name`` (database.table), replacing an earlier one."""
+    spark, database = df.sparkSession, name.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{path}.db'")
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+
+
 def write_message_log(messages: DataFrame, path: str) -> None:
     """Append messages (topic, key, value, ...) to a file-backed message log, one folder per topic."""
     value = F.col("value")

@@ -66,6 +66,15 @@ CASES = {
     "enrich_devices": (billing.enrich_devices, billing_sql.ENRICH_DEVICES_SQL),
     "enrich_fx": (billing.enrich_fx, billing_sql.ENRICH_FX_SQL),
     "billing_job": (billing.billing_job, billing_sql.BILLING_JOB_SQL),
+    "account_history": (crm.account_history, crm_sql.ACCOUNT_HISTORY_SQL),
+    "device_registry": (crm.device_registry, crm_sql.DEVICE_REGISTRY_SQL),
+    "tower_moves": (cdr.tower_moves, cdr_sql.TOWER_MOVES_SQL),
+    "tower_load_job": (cdr.tower_load_job, cdr_sql.TOWER_LOAD_SQL),
+    "usage_reconciliation_job": (messages.usage_reconciliation_job, messages_sql.USAGE_RECONCILIATION_SQL),
+    "account_billing_job": (billing.account_billing_job, billing_sql.ACCOUNT_BILLING_SQL),
+    "currency_billing_job": (billing.currency_billing_job, billing_sql.CURRENCY_BILLING_SQL),
+    "billing_from_catalog_job": (billing.billing_from_catalog_job, billing_sql.CATALOG_BILLING_SQL),
+    "publish_ticks": (forex.publish_ticks, forex_sql.PUBLISH_TICKS_SQL),
     "decode_ticks": (forex.decode_ticks, forex_sql.DECODE_TICKS_SQL),
     "tick_quarantine": (forex.tick_quarantine, forex_sql.TICK_QUARANTINE_SQL),
     "ticks_to_prices": (forex.ticks_to_prices, forex_sql.TICKS_TO_PRICES_SQL),
