@@ -17,7 +17,7 @@ from cellwise.operators import daily as daily_ops
 from cellwise.operators import drops, sessions, towers, usage
 from cellwise.session import run_folder
 from cellwise.sources import sinks
-from cellwise.sources.fs import list_batches, path_exists
+from cellwise.sources.fs import list_batches
 from cellwise.sources.tables import DATA_DROP_FIELDS, VOICE_DROP_FIELDS, read_table
 
 
@@ -48,7 +48,9 @@ def unify_cdr(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_invalid_drops(spark: SparkSession, base_dir: str) -> DataFrame:
-    return drops.reject_invalid_drops(*_drops(spark, base_dir))
+    """Replace the quarantine table of dropped lines."""
+    out = run_folder(spark, "reject_invalid_drops")
+    return sinks.materialize(spark, drops.reject_invalid_drops(*_drops(spark, base_dir)), f"{out}/quarantine")
 
 
 def cdr_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def cdr_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cdr_summary_multi(spark: SparkSession, base_dir: str) -> DataFrame:
-    return usage.cdr_summary_multi(unified_cdr(spark, base_dir), usage.SUMMARY_WINDOWS)
+    """Replace the summary tables, one for each window size, and return them as one."""
+    out = run_folder(spark, "cdr_summary_multi")
+    return sinks.write_by_window(spark, usage.cdr_summary_multi(unified_cdr(spark, base_dir), usage.SUMMARY_WINDOWS), f"{out}/cdr_summary")
 
 
 def tower_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,8 +85,11 @@ def running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    data, voice = _drops(spark, base_dir)
-    return drops.ingest_new_files(data, voice, read_table(spark, base_dir, "drop_manifest"))
+    """New files, recorded as taken by this run in a batch of the manifest."""
+    out = run_folder(spark, "ingest_new_files")
+    new = drops.ingest_new_files(*_drops(spark, base_dir), read_table(spark, base_dir, "drop_manifest"))
+    taken = sinks.materialize(spark, new.withColumn("ingested_at", F.current_timestamp()), f"{out}/manifest/batch=0")
+    return taken.drop("ingested_at")
 
 
 def publish_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +146,7 @@ def exported_file_counts(spark: SparkSession, path: str) -> DataFrame:
     """Lines per exported file, read back from the CSV files themselves."""
     parts = []
     for kind in ("data", "voice"):
-        df = spark.read.option("header", "true").csv(f"{path}/{kind}")
+        df = spark.read.options(**sinks.CSV_FORMAT, multiLine="true").csv(f"{path}/{kind}")
         parts.append(df.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).withColumn("kind", F.lit(kind)))
     counts = parts[0].unionByName(parts[1])
     stamp = F.regexp_extract(F.col("file_name"), r"_(\d{8}_\d{6})\.csv$", 1)
@@ -193,9 +200,11 @@ def run_file_ingest(spark: SparkSession, data_drops: DataFrame, voice_drops: Dat
     manifest entry, so the next run recomputes the same files and overwrites the same batch
     folder: no file is taken twice or skipped. Returns this run's published messages.
     """
-    recorded = _read_or_empty(spark, f"{out_dir}/manifest", manifest.schema)
-    taken = manifest.select("file_path").unionByName(recorded.select("file_path")).distinct()
-    batch = _next_batch(spark, f"{out_dir}/manifest")
+    done = list_batches(spark, f"{out_dir}/manifest")
+    taken = manifest.select("file_path")
+    if done:
+        taken = taken.unionByName(spark.read.schema("file_path string").parquet(*[f"{out_dir}/manifest/batch={b}" for b in done]))
+    taken, batch = taken.distinct(), max(done, default=-1) + 1
     # One pass over the lines: complete files not yet taken (the manifest is file-sized, so
     # adaptive execution can broadcast it).
     lines = drops.file_messages(data_drops, voice_drops).filter(is_complete_csv(F.col("file_path")))
@@ -218,17 +227,6 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{out_dir}/messages/batch={b}" for b in done])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select("file_path")
-    return spark.createDataFrame([], schema)
-
-
-def _next_batch(spark: SparkSession, manifest_path: str) -> int:
-    done = list_batches(spark, manifest_path)
-    return (max(done) + 1) if done else 0
-
-
 def file_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "file_ingest_job")
     data, voice = _drops(spark, base_dir)

@@ -49,7 +49,9 @@ def ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ohlcv_multi(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forex.ohlcv_multi(prices(spark, base_dir), forex.CANDLE_WINDOWS)
+    """Replace the candle tables, one for each window size, and return them as one."""
+    out = run_folder(spark, "ohlcv_multi")
+    return sinks.write_by_window(spark, forex.ohlcv_multi(prices(spark, base_dir), forex.CANDLE_WINDOWS), f"{out}/candles")
 
 
 def fx_hourly_rates(spark: SparkSession, base_dir: str) -> DataFrame:

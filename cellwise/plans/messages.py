@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cellwise.functions.json import utf8_text
 from cellwise.operators import daily as daily_ops
 from cellwise.operators import lookup, messages
+from cellwise.session import run_folder
+from cellwise.sources import sinks
 from cellwise.sources.tables import read_table
 
 LOG_COLUMNS = ["topic", "partition", "offset", "value", "received_at"]
@@ -47,7 +49,9 @@ def decode_cdr_voice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return messages.reject_invalid(classified(spark, base_dir))
+    """Replace the quarantine table of message receipts."""
+    out = run_folder(spark, "reject_invalid")
+    return sinks.materialize(spark, messages.reject_invalid(classified(spark, base_dir)), f"{out}/quarantine")
 
 
 def ingest_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Headed CSV with doubled quotes, and white space kept as it is.
+CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` (all of it)."""
     writer = df.write.mode("overwrite")
@@ -41,6 +45,12 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: Seq
     return spark.read.parquet(path)
 
 
+def write_by_window(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the tables ``<path>/window_seconds=<size>``, one for each window size, and read them back as one."""
+    overwrite_parquet(df, path, ["window_seconds"])
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def store_in_catalog(df: DataFrame, name: str, path: str) -> None:
     """Store ``df`` at ``path`` as the catalog table ``name`` (database.table), replacing an earlier one."""
     spark, database = df.sparkSession, name.rpartition(".")[0]
@@ -73,7 +83,7 @@ def write_csv_by_file(df: DataFrame, path: str, file_column: str, columns: Seque
     (df.select(file_column, *columns)
      .hint("rebalance", file_column)
      .write.mode("overwrite")
-     .option("header", "true")
+     .options(**CSV_FORMAT)
      .partitionBy(file_column)
      .csv(path))
 
