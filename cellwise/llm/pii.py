@@ -10,6 +10,7 @@ among examples kept out of the fit (versions, dates, prices, order numbers) from
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -99,7 +100,7 @@ def proposed_spans(text: str) -> Iterator[tuple[int, int, int]]:
         groups = [g.span() for g in re.compile("[0-9]+").finditer(text, *m.span())]
         for i, (start, _) in enumerate(groups):
             digits = 0
-            for a, end in groups[i:]:
+            for a, end in groups[i:i + 16]:  # each has a digit or more
                 digits += end - a
                 if digits > 15:
                     break
@@ -185,6 +186,28 @@ def examples(count: int = 8000, seed: int = 5) -> list[tuple[str, int, int, int,
     return found
 
 
+class Taken:
+    """Spans that others must stay clear of, in order, so that only neighbours are looked at."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts, self.ends = [], []
+        for start, end, _ in sorted(spans):  # certain spans of two kinds may overlap: those are joined
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def is_clear(self, start: int, end: int) -> bool:
+        at = bisect_left(self.starts, end)
+        return not at or self.ends[at - 1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 @dataclass
 class Judge:
     trees: Trees
@@ -192,13 +215,15 @@ class Judge:
 
     def accepted(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Proposed spans that the trees take, the likeliest first, clear of each other and of ``taken``."""
-        proposed = [p for p in proposed_spans(text) if all(p[1] <= a or p[0] >= b for a, b, _ in taken)]
+        free = Taken(taken)
+        proposed = [p for p in proposed_spans(text) if free.is_clear(*p[:2])]
         if not proposed:
             return []
         chances = self.trees.predict(np.array([features(text, *p) for p in proposed]))
         found: list[tuple[int, int, int]] = []
         for chance, p in sorted(zip(chances.tolist(), proposed, strict=True), key=lambda x: (-x[0], x[1])):
-            if chance >= self.thresholds[p[2]] and all(p[1] <= a or p[0] >= b for a, b, _ in found):
+            if chance >= self.thresholds[p[2]] and free.is_clear(*p[:2]):
+                free.add(*p[:2])
                 found.append(p)
         return found
 

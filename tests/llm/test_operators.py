@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -218,3 +219,13 @@ def test_empty_tables(spark):
                  language_id.known_language_documents(empty), bpe.encode_documents(empty),
                  language_model.score_documents(empty, F.lit(True))):
         assert made.count() == 0
+
+
+def test_many_addresses_in_one_text_take_little_time():
+    """The addresses are made up. What the trees add overlaps nothing else."""
+    text = " ".join(f"10.0.{i % 250}.{i % 199} call (030) {12345678 + i};" for i in range(8000))
+    certain, start = pii.certain_spans(text), time.perf_counter()
+    added = sorted(pii.fitted_judge().accepted(text, certain))
+    assert time.perf_counter() - start < 30
+    assert len(added) > 4000 and all(a[1] <= b[0] for a, b in zip(added, added[1:]))
+    assert not {i for a, b, _ in added for i in range(a, b)} & {i for a, b, _ in certain for i in range(a, b)}
