@@ -106,7 +106,7 @@ def slot_levels(texts: DataFrame, hashes: Callable[[str], np.ndarray], slots: in
     counts = count_texts(texts, "slot int, n long", count).groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
     blocks = counts.groupBy(F.floor(F.col("slot") / block).alias("block")).agg(F.collect_list(F.struct("slot", "n")).alias("found"))
     levels = np.zeros(slots, dtype=np.uint8)
-    for row in blocks.mapInArrow(pack, "block long, levels binary").toLocalIterator():
+    for row in blocks.mapInArrow(pack, "block long, levels binary").collect():
         levels[row["block"] * block:(row["block"] + 1) * block] = np.frombuffer(row["levels"], dtype=np.uint8)
     return levels
 
