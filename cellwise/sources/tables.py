@@ -61,37 +61,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Raw tables whose rows need text or JSON parsing: worth spreading over all cores.
-PARSE_HEAVY = {"data_drops", "voice_drops", "cdr_log", "crm_log", "tick_log"}
-
-
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks (default: the cluster's
-    cores) when the scan yields fewer splits, as a single large file or row group does.
-
-    Row parsing then runs on every core instead of one. Inputs made of many files already
-    split further than that and are returned unchanged, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: Sequence[str] | None = None, spread: bool = False) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with its declared schema, optionally a column subset.
-
-    With ``spread``, parse-heavy raw tables are spread over all cores when the files split
-    too coarsely (off by default: many-file inputs never need it, and for small single-file
-    inputs the extra shuffle costs about what it saves).
-    """
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet`` with its declared schema, optionally a column subset."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(base_dir, name))
-    if columns:
-        df = df.select(*columns)
-    if spread and name in PARSE_HEAVY:
-        df = spread_input(df)
-    return df
+    return df.select(*columns) if columns else df

@@ -40,14 +40,14 @@ def log_rows(spark, rows):
 
 def test_summary_one_window_for_a_call_and_a_session(spark):
     df = cdr_rows(spark, [
-        (ts("2025-01-01 00:01:00"), "27100000001", "voice", "outgoing", 30, None, "T1"),
-        (ts("2025-01-01 00:05:00"), "27100000001", "data", None, None, 1000, "T1"),
+        (ts("2023-07-09 13:46:10"), "call-me", "voice", "voice", 95, None, "north"),
+        (ts("2023-07-09 13:58:59"), "call-me", "data", None, None, 7_321, "south"),
     ])
     rows = usage.cdr_summary(df, 900).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.window_start, r.voice_count, r.voice_seconds, r.data_bytes, r.total_records) == (
-        ts("2025-01-01 00:00:00"), 1, 30, 1000, 2)
+        ts("2023-07-09 13:45:00"), 1, 95, 7_321, 2)
 
 
 def test_summary_windows_are_half_open_and_nulls_count_zero(spark):
@@ -339,16 +339,16 @@ def _account_event(op, account_id, name, offset, modified=1704067201408000, wrap
 
 def test_create_delete_create_then_replayed_delete(spark):
     log = log_rows(spark, [
-        _account_event("c", 99003, "First", 0),
-        _account_event("d", 99003, "First", 1, wrapped=True),
-        _account_event("c", 99003, "Again", 2),
-        _account_event("d", 99003, "First", 1, wrapped=True),
+        _account_event("c", 43, "First", 0),
+        _account_event("d", 43, "First", 1, wrapped=True),
+        _account_event("c", 43, "Again", 2),
+        _account_event("d", 43, "First", 1, wrapped=True),
         ("crmsrc.crm_system.accounts", 0, 3, None, "2024-01-01 00:00:00"),
         ("crmsrc.crm_system.accounts", 0, 4, '{"op": "c", "af', "2024-01-01 00:00:00"),
     ]).drop("received_at")
     changes, quarantine = cdc.decode_cdc(log)
     rows = cdc.replica(changes, cdc.ACCOUNTS).collect()
-    assert [(r.account_id, r.owner_name, r.cdc_operation) for r in rows] == [(99003, "Again", "c")]
+    assert [(r.account_id, r.owner_name, r.cdc_operation) for r in rows] == [(43, "Again", "c")]
     assert rows[0].modified_ts == ts("2024-01-01 00:00:01.408000")
     assert quarantine.count() == 1
     shapes = sorted(r.shape for r in changes.collect())
@@ -357,16 +357,16 @@ def test_create_delete_create_then_replayed_delete(spark):
 
 def test_update_keeping_modified_ts_applies_and_literal_keeps_deleted(spark):
     log = log_rows(spark, [
-        _account_event("c", 99002, "Original", 0),
-        _account_event("u", 99002, "Updated", 1),
-        _account_event("c", 99001, "Gone", 2),
-        _account_event("d", 99001, "Gone", 3),
+        _account_event("c", 41, "Nomsa V.", 0),
+        _account_event("u", 41, "Nomsa Venter", 1),
+        _account_event("c", 42, "Gone", 2),
+        _account_event("d", 42, "Gone", 3),
     ]).drop("received_at")
     changes, _ = cdc.decode_cdc(log)
     current = {r.account_id: r.owner_name for r in cdc.replica(changes, cdc.ACCOUNTS).collect()}
     literal = {r.account_id: r.owner_name for r in cdc.replica(changes, cdc.ACCOUNTS, deletes="ignore").collect()}
-    assert current == {99002: "Updated"}
-    assert literal == {99002: "Updated", 99001: "Gone"}
+    assert current == {41: "Nomsa Venter"}
+    assert literal == {41: "Nomsa Venter", 42: "Gone"}
 
 
 def test_dimension_winner_and_device_count(spark):
@@ -628,18 +628,19 @@ def test_rates_are_broadcast_only_under_their_bound(spark):
 
 
 def test_raw_filters_reach_the_scan(spark, small_dir):
-    from cellwise.plans import cdr as plans
     from cellwise.plans import messages as message_plans
+    from cellwise.sources.tables import read_table
 
     topic_scan = [ln for ln in _plan(message_plans.scan_topics(spark, small_dir)).splitlines() if "FileScan" in ln][0]
     assert "PushedFilters: [" in topic_scan and "In(topic, [" in topic_scan
-    file_scans = [ln for ln in _plan(plans.ingest_new_files(spark, small_dir)).splitlines() if "FileScan" in ln]
+    tables = [read_table(spark, small_dir, name) for name in ("data_drops", "voice_drops", "drop_manifest")]
+    file_scans = [ln for ln in _plan(drops.ingest_new_files(*tables)).splitlines() if "FileScan" in ln]
     assert any("StringEndsWith(file_path,.csv)" in ln for ln in file_scans)
 
 
-QUICK_RESULTS = ["unify_cdr", "cdr_summary", "cdr_summary_multi", "tower_runs", "hourly_usage", "running_balance",
+QUICK_RESULTS = ["unify_cdr", "cdr_summary", "tower_runs", "hourly_usage", "running_balance",
                  "dedup_offsets", "decode_cdr_data", "daily_usage", "usage_lookup", "cdc_accounts", "crm_dimensions",
-                 "ohlcv_multi", "fx_indicators", "enrich_users", "enrich_devices"]
+                 "ohlcv", "fx_indicators", "enrich_users", "enrich_devices"]
 
 
 @pytest.mark.parametrize("name", QUICK_RESULTS)
@@ -650,6 +651,14 @@ def test_no_window_or_sort_runs_on_a_single_partition(spark, small_dir, name):
     assert "SinglePartition" not in plan and "CartesianProduct" not in plan
 
 
+def test_tables_of_several_window_sizes_use_no_single_partition(spark, small_dir):
+    from cellwise.plans import cdr as plans
+    from cellwise.plans import forex as fx_plans
+
+    for table in (usage.cdr_summary_multi(plans.unified_cdr(spark, small_dir)), forex.ohlcv_multi(fx_plans.prices(spark, small_dir))):
+        assert "SinglePartition" not in _plan(table) and "CartesianProduct" not in _plan(table)
+
+
 def test_session_windows_never_partition_by_subscriber_alone(spark, small_dir):
     from cellwise.plans import cdr as plans
 
