@@ -1,20 +1,19 @@
 """FX quotes: decoding, candles, hourly rate table and technical indicators.
 
 Candles are grouped aggregates, so a pair holding most of the quotes is combined map-side.
-Indicators never put a pair's whole series in one task: bars are numbered per pair in two
-levels (inside time chunks of at most ``EMA_CHUNK_BARS`` bars, plus the bars of earlier
-chunks), the previous close comes from a join on (pair, bar - 1), and the ATR from each bar
-lending its true range to the next n - 1 bars, grouped by the receiving bar.
-
-The EMA is a recursion over bars. Within a chunk the EMA from a zero seed is a closed-form
-running sum (a bounded window per chunk); across chunks the seed is carried by folding each
-earlier chunk's affine map ``y -> (1-a)^m * y + b`` over one row per chunk. Everything stays
-in JVM-side window functions and joins.
+Indicators never put a pair's whole series in one task. Bars are numbered per pair and cut into
+blocks of ``BLOCK_BARS``, and each block also gets the last few bars of the one before. All that
+looks back a fixed number of bars (the previous close, the ATR) is then a window within a block.
+
+The EMA looks back without end. Within a block the EMA from a zero seed is a closed-form running
+sum. Each block maps its seed to the next one's by ``y -> (1-a)^m * y + b``, and such maps fade:
+a seed folds the maps of only as many blocks as a double can still tell apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +34,10 @@ PRICE_TYPE = "decimal(10,6)"
 CANDLE_WINDOWS = (60, 1800, 3600)
 EMA_SPANS = (8, 21)
 ATR_PERIODS = (8, 21)
-EMA_CHUNK_BARS = 1440
+# Bars per block. For any whole span, (1-a)^-BLOCK_BARS fits a double.
+BLOCK_BARS = 256
+# A seed's share below which it no longer counts.
+FADED = 1e-40
 CANDLE_COLUMNS = ["pair", "window_start", "open", "high", "low", "close", "volume"]
 
 
@@ -191,19 +193,6 @@ def fx_hourly_rates(hourly_candles: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("pair", "close"))).alias("rates"))
 
 
-def _chunked(candles: DataFrame, bar_seconds: int, chunk_bars: int) -> DataFrame:
-    """Add ``_chunk`` (a span of ``chunk_bars`` bar widths of time) and ``_k``, the bar's
-    position inside its pair-chunk. Each window partition is one pair-chunk."""
-    if "_k" in candles.columns:
-        return candles
-    chunk_seconds = int(bar_seconds) * int(chunk_bars)
-    secs = F.unix_seconds(F.col("window_start"))
-    numbered = candles.withColumn(
-        "_chunk", ((secs - F.pmod(secs, F.lit(chunk_seconds))) / F.lit(chunk_seconds)).cast("bigint"))
-    return numbered.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("pair", "_chunk").orderBy("window_start")) - 1)
-
-
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys written null-safe: no inferred filters, so a right side derived
     from the left keeps the same subtree and its shuffle is reused."""
@@ -214,114 +203,110 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def number_bars(candles: DataFrame, bar_seconds: int = 60, chunk_bars: int = EMA_CHUNK_BARS) -> DataFrame:
+def number_bars(candles: DataFrame, bar_seconds: int = 60, block_bars: int = BLOCK_BARS) -> DataFrame:
     """Add ``_bar``, the candle's position in its pair's whole series (from 0).
 
-    Counted in two levels: the position inside its pair-chunk, plus the bars of all earlier
-    chunks from a window over one row per pair-chunk. No task holds a pair's whole series.
+    Counted in two levels: the position inside a span of time that holds ``block_bars`` bars at
+    most, plus the bars of all earlier spans from a window over one row per pair and span.
     """
-    numbered = _chunked(candles, bar_seconds, chunk_bars)
-    counts = numbered.groupBy("pair", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("pair").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("pair", "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return _join_on_keys(numbered, counts, ["pair", "_chunk"]).withColumn(
-        "_bar", F.col("_before") + F.col("_k")).drop("_before")
-
-
-def _with_true_range(numbered: DataFrame) -> DataFrame:
-    previous = numbered.select("pair", (F.col("_bar") + 1).alias("_bar"), F.col("close").alias("_prev_close"))
-    joined = _join_on_keys(numbered, previous, ["pair", "_bar"], "left")
-    prev_close = F.col("_prev_close")
-    tr = F.when(prev_close.isNull(), F.col("high") - F.col("low")).otherwise(
-        F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev_close),
-                   F.abs(F.col("low") - prev_close)))
-    return joined.withColumn("true_range", tr).drop("_prev_close")
-
-
-def _with_atr(ranges: DataFrame, periods: Sequence[int]) -> DataFrame:
-    # Each bar lends its true range to itself and the next n-1 bars; the averages are grouped
-    # by the receiving bar, so every group holds at most max(periods) values.
-    span = max(periods)
-    lent = ranges.select("pair", "_bar", "true_range",
-                         F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_d"))
-    lent = lent.select("pair", (F.col("_bar") + F.col("_d")).alias("_bar"), "_d", "true_range")
-    means = lent.groupBy("pair", "_bar").agg(
-        *[F.avg(F.when(F.col("_d") < n, F.col("true_range"))).alias(f"atr{n}") for n in periods])
-    return _join_on_keys(ranges, means, ["pair", "_bar"])
+    span = F.floor(F.unix_seconds("window_start") / F.lit(int(bar_seconds) * int(block_bars)))
+    numbered = candles.withColumn("_span", span).withColumn(
+        "_at", F.row_number().over(Window.partitionBy("pair", "_span").orderBy("window_start")) - 1)
+    counts = numbered.groupBy("pair", "_span").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("pair").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("pair", "_span", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return _join_on_keys(numbered, counts, ["pair", "_span"]).withColumn(
+        "_bar", F.col("_before") + F.col("_at")).drop("_before", "_span", "_at")
+
+
+def _block_of(bar: Column, block_bars: int) -> Column:
+    return F.floor(bar / F.lit(block_bars))
+
+
+def _with_ranges(numbered: DataFrame, periods: Sequence[int], block_bars: int) -> DataFrame:
+    """Add ``_block``, the true range unless it is there, and its mean over each of ``periods``."""
+    own = _block_of(F.col("_bar"), block_bars)
+    reached = _block_of(F.col("_bar") + max([1, *periods]), block_bars)
+    bars = numbered.withColumn("_own", own).withColumn("_block", F.explode(F.sequence(own, reached)))
+    in_order = Window.partitionBy("pair", "_block").orderBy("_bar")
+    if "true_range" not in numbered.columns:
+        high, low, before = F.col("high"), F.col("low"), F.lag("close").over(in_order)
+        # The greatest of these skips the distances of a pair's first bar, which are null. The first bar that a
+        # block was passed lacks its previous close too, but no mean of the block's own bars reaches back to it.
+        bars = bars.withColumn("true_range", F.greatest(high - low, F.abs(high - before), F.abs(low - before)))
+    for n in periods:
+        bars = bars.withColumn(f"atr{n}", F.avg("true_range").over(in_order.rowsBetween(1 - n, 0)))
+    return bars.where("_block = _own").drop("_own")
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def true_range(candles: DataFrame, bar_seconds: int = 60) -> DataFrame:
+def true_range(candles: DataFrame, bar_seconds: int = 60, block_bars: int = BLOCK_BARS) -> DataFrame:
     """Largest of high - low and the distances of high and low from the previous close.
 
     The previous candle is the pair's preceding bar however far back; the first candle of a
-    pair has high - low. The previous bar is found by a join on (pair, bar number).
+    pair has high - low.
     """
-    return _drop_helpers(_with_true_range(number_bars(candles, bar_seconds)))
+    return _drop_helpers(_with_ranges(number_bars(candles, bar_seconds), (), block_bars))
 
 
-def atr(ranges: DataFrame, periods: Sequence[int] = ATR_PERIODS, bar_seconds: int = 60) -> DataFrame:
+def atr(ranges: DataFrame, periods: Sequence[int] = ATR_PERIODS, bar_seconds: int = 60,
+        block_bars: int = BLOCK_BARS) -> DataFrame:
     """Simple mean of true range over the current and up to n-1 preceding candles (no NULLs)."""
-    numbered = ranges if "_bar" in ranges.columns else number_bars(ranges, bar_seconds)
-    return _drop_helpers(_with_atr(numbered, periods))
+    return _drop_helpers(_with_ranges(number_bars(ranges, bar_seconds), periods, block_bars))
+
+
+def _next_seed(kept: float) -> Callable[[Column, Column], Column]:
+    return lambda seed, end: seed * F.lit(kept) + end
 
 
-def _with_ema(numbered: DataFrame, spans: Sequence[int], value: str) -> DataFrame:
-    in_chunk = (Window.partitionBy("pair", "_chunk").orderBy("_k")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _with_ema(numbered: DataFrame, spans: Sequence[int], value: str, block_bars: int) -> DataFrame:
     x = F.col(value)
-    for span in spans:
-        a = 2.0 / (span + 1)
-        q = 1.0 - a
-        # Zero-seed EMA inside the chunk: L_k = q^k * sum_{j<=k} a * x_j * q^-j.
-        numbered = numbered.withColumn(
-            f"_local{span}",
-            F.pow(F.lit(q), F.col("_k")) * F.sum(F.lit(a) * x * F.pow(F.lit(q), -F.col("_k"))).over(in_chunk))
-    # One row per chunk: its bar count, its last local value per span, and its first value.
-    chunk_aggs = [F.max("_k").alias("_last_k")]
-    chunk_aggs += [F.max_by(f"_local{span}", "_k").alias(f"_end{span}") for span in spans]
-    chunk_aggs.append(F.min_by(x, "_k").alias("_first_x"))
-    chunks = numbered.groupBy("pair", "_chunk").agg(*chunk_aggs)
-    across = Window.partitionBy("pair").orderBy("_chunk")
-    seeds = chunks.withColumn("_x0", F.first("_first_x").over(
-        across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    for span in spans:
-        q = 1.0 - 2.0 / (span + 1)
-        maps = F.collect_list(F.struct((F.col("_last_k") + 1).alias("m"), F.col(f"_end{span}").alias("b"))).over(earlier)
-        # Seed before the chunk: start from x0 (ema[-1] = x[0] gives ema[0] = x[0]) and apply
-        # each earlier chunk's map y -> q^m * y + b in order.
-        seeds = seeds.withColumn(
-            f"_seed{span}",
-            F.aggregate(maps, F.col("_x0"), lambda acc, e: F.pow(F.lit(q), e["m"]) * acc + e["b"]))
-    seeds = seeds.select("pair", "_chunk", *[f"_seed{s}" for s in spans])
-    joined = _join_on_keys(numbered, seeds, ["pair", "_chunk"])
-    for span in spans:
-        q = 1.0 - 2.0 / (span + 1)
-        joined = joined.withColumn(
-            f"ema{span}", F.pow(F.lit(q), F.col("_k") + 1) * F.col(f"_seed{span}") + F.col(f"_local{span}"))
+    if "_block" not in numbered.columns:
+        numbered = numbered.withColumn("_block", _block_of(F.col("_bar"), block_bars))
+    k = F.col("_bar") - F.col("_block") * block_bars
+    so_far = (Window.partitionBy("pair", "_block").orderBy("_bar")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # What stays of an average per bar. A span of one bar keeps nothing: that average is the value itself.
+    keeps = {span: 1.0 - 2.0 / (span + 1) for span in spans if span > 1}
+    # EMA from a zero seed inside the block: L_k = q^k * sum_{j<=k} a * x_j * q^-j.
+    bars = numbered.withColumns({f"_local{span}": F.pow(F.lit(q), k) * F.sum((1.0 - q) * x * F.pow(F.lit(q), -k)).over(so_far)
+                                 for span, q in keeps.items()} | {f"ema{span}": x for span in spans if span <= 1})
+    if not keeps:
+        return bars
+    # One row per block: its first value and its last local value per span. Only a pair's last block isn't full.
+    blocks = bars.groupBy("pair", "_block").agg(
+        F.min_by(x, "_bar").alias("_first"), *[F.max_by(f"_local{span}", "_bar").alias(f"_end{span}") for span in keeps])
+    by_block = Window.partitionBy("pair").orderBy("_block")
+    seeds = ["pair", "_block"]
+    for span, q in keeps.items():
+        earlier = by_block.rowsBetween(-math.ceil(math.log(FADED) / math.log(q) / block_bars), -1)
+        # The seed before bar 0 is its own value, which makes ema[0] = x[0].
+        seeds.append(F.aggregate(F.collect_list(f"_end{span}").over(earlier),
+                                 F.coalesce(F.first("_first").over(earlier), "_first"),
+                                 _next_seed(q**block_bars)).alias(f"_seed{span}"))
+    joined = _join_on_keys(bars, blocks.select(*seeds), ["pair", "_block"])
+    joined = joined.withColumns({f"ema{span}": F.pow(F.lit(q), k + 1) * F.col(f"_seed{span}") + F.col(f"_local{span}")
+                                 for span, q in keeps.items()})
     return joined.drop(*[c for c in joined.columns if c.startswith(("_local", "_seed"))])
 
 
 def ema(candles: DataFrame, spans: Sequence[int] = EMA_SPANS, value: str = "open",
-        bar_seconds: int = 60, chunk_bars: int = EMA_CHUNK_BARS) -> DataFrame:
+        bar_seconds: int = 60, block_bars: int = BLOCK_BARS) -> DataFrame:
     """Exponential moving averages of ``value`` per pair, counting bars, not elapsed time.
 
     With a = 2 / (span + 1): ema[0] = x[0], ema[i] = a * x[i] + (1 - a) * ema[i-1].
-    ``bar_seconds`` is the candle width; chunks span ``chunk_bars`` bar widths of time, so a
-    chunk holds at most that many bars and every window partition is one pair-chunk.
+    ``bar_seconds`` is the candle width.
     """
-    return _drop_helpers(_with_ema(_chunked(candles, bar_seconds, chunk_bars), spans, value))
+    return _drop_helpers(_with_ema(number_bars(candles, bar_seconds), spans, value, block_bars))
 
 
 def fx_indicators(candles: DataFrame, bar_seconds: int = 60) -> DataFrame:
     """One-minute candles with ema8, ema21 (of the open), atr8 and atr21.
 
-    The bars are numbered once; the EMA, true range and ATR all work from that numbering.
+    The bars are numbered and cut into blocks once, for all of these.
     """
-    numbered = number_bars(candles, bar_seconds)
-    with_atr = _with_atr(_with_true_range(_with_ema(numbered, EMA_SPANS, "open")), ATR_PERIODS)
-    return with_atr.select(*CANDLE_COLUMNS, "ema8", "ema21", "atr8", "atr21")
+    bars = _with_ranges(number_bars(candles, bar_seconds), ATR_PERIODS, BLOCK_BARS)
+    return _with_ema(bars, EMA_SPANS, "open", BLOCK_BARS).select(*CANDLE_COLUMNS, "ema8", "ema21", "atr8", "atr21")

@@ -17,7 +17,7 @@ from cellwise.session import run_folder
 PIECE, AT = "_piece", "_at"
 
 
-def in_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """``df`` sorted by ``keys`` and ``order``, stored, with the place and the piece of each row.
 
     The table is stored because a range shuffle samples its input: run again, it may cut elsewhere."""

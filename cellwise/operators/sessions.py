@@ -3,19 +3,15 @@
 A run starts at a subscriber's first event, after an event with no tower, when the tower
 changes, or after a gap above a limit. Sessions are runs with at least three events.
 
-Sessionising with one window per subscriber would put every event of a busy subscriber (a
-fleet number can hold a large share of all events) in one task. Instead the work is split
-into time slices:
-
-1. Within each (subscriber, slice) a window finds the previous event, the run starts among
-   all but the slice's first event, and their running count.
-2. A small table of one row per (subscriber, slice) holds the slice's first and last event
-   and its number of inner starts. A window over it, per subscriber and ordered by slice,
-   decides whether each slice's first event starts a run and how many runs began before.
-3. Joining that back on (subscriber, slice) gives every event its global run number.
-
-Each window partition is one subscriber-slice, and the slice table has one row per
-subscriber-slice, so no task holds more than one slice of one subscriber.
+One subscriber (a fleet number, say) can hold a large share of all events, at any time scale.
+Events are therefore scanned in the pieces of :mod:`cellwise.operators.ordered`:
+
+1. Within a subscriber's piece a window finds the previous event, the run starts among all but
+   the piece's first event, and their running count.
+2. A small table of one row per subscriber and piece holds the piece's first and last event and
+   its number of inner starts. A window over it decides whether each piece's first event starts
+   a run and how many runs began before.
+3. Joining that back gives every event its global run number.
 """
 
 from __future__ import annotations
@@ -23,11 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.functions.text import floor_to_seconds
+from cellwise.operators.ordered import AT, PIECE, across, in_pieces, with_piece_values, within
 
 DEFAULT_MAX_GAP_SECONDS = 1800
-# Event-time slice of the two-level sessionisation: the most one task holds of a subscriber.
-DEFAULT_SLICE_SECONDS = 900
 
 
 def _starts_run(prev_tower: Column, prev_secs: Column, tower: Column, secs: Column,
@@ -39,71 +33,37 @@ def _starts_run(prev_tower: Column, prev_secs: Column, tower: Column, secs: Colu
     return changed
 
 
-def tower_runs(cdr: DataFrame, max_gap_seconds: int | None = DEFAULT_MAX_GAP_SECONDS,
-               slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def tower_runs(cdr: DataFrame, max_gap_seconds: int | None = DEFAULT_MAX_GAP_SECONDS) -> DataFrame:
     """Number each subscriber's runs of consecutive events on one tower (run_id from 1).
 
     Events are ordered by event_ts, then tower_id as text with NULL last. The gap test uses
     event times cut to whole seconds and is strict: a gap of exactly the limit continues.
     ``max_gap_seconds=None`` means no limit. One row per input row.
     """
-    tower = F.col("tower_id").cast("string")
-    events = cdr.select(
-        "msisdn",
-        "event_ts",
-        tower.alias("tower_id"),
-        F.unix_seconds(F.col("event_ts")).alias("_secs"),
-        floor_to_seconds(F.col("event_ts"), slice_seconds).alias("_slice"),
-    )
-    order = [F.col("event_ts").asc(), F.col("tower_id").asc_nulls_last()]
-    in_slice = Window.partitionBy("msisdn", "_slice").orderBy(*order)
-    flagged = (
-        events
-        .withColumn("_rn", F.row_number().over(in_slice))
-        .withColumn("_prev_tower", F.lag("tower_id").over(in_slice))
-        .withColumn("_prev_secs", F.lag("_secs").over(in_slice))
-        .withColumn(
-            "_inner_start",
-            F.when(F.col("_rn") > 1,
-                   _starts_run(F.col("_prev_tower"), F.col("_prev_secs"), F.col("tower_id"), F.col("_secs"),
-                               max_gap_seconds).cast("int"))
-            .otherwise(F.lit(0)),
-        )
-        .withColumn(
-            "_inner_starts_so_far",
-            F.sum("_inner_start").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-    )
-
-    first = F.struct(F.col("_rn").alias("k"), F.col("tower_id").alias("tower"), F.col("_secs").alias("secs"))
-    slices = flagged.groupBy("msisdn", "_slice").agg(
-        F.min_by(first, F.col("_rn")).alias("_first"),
-        F.max_by(first, F.col("_rn")).alias("_last"),
-        F.sum("_inner_start").alias("_inner_total"),
-    )
-    across = Window.partitionBy("msisdn").orderBy("_slice")
-    prev_last = F.lag("_last").over(across)
-    slices = slices.withColumn("_prev_last", prev_last).withColumn(
-        "_first_start",
-        F.when(F.col("_prev_last").isNull(), F.lit(1)).otherwise(
-            _starts_run(F.col("_prev_last.tower"), F.col("_prev_last.secs"), F.col("_first.tower"),
-                        F.col("_first.secs"), max_gap_seconds).cast("int")),
-    ).withColumn("_slice_total", F.col("_first_start") + F.col("_inner_total"))
-    slices = slices.withColumn(
-        "_runs_before",
-        F.coalesce(F.sum("_slice_total").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("msisdn", "_slice", "_first_start", "_runs_before")
-
-    # Null-safe keys add no inferred filters, so both sides keep the same events subtree and
-    # Spark reuses its shuffle instead of scanning and parsing the events twice.
-    slices = slices.withColumnRenamed("msisdn", "_s_msisdn").withColumnRenamed("_slice", "_s_slice")
-    joined = flagged.join(
-        slices,
-        F.col("msisdn").eqNullSafe(F.col("_s_msisdn")) & F.col("_slice").eqNullSafe(F.col("_s_slice")),
-        "inner",
-    )
-    run_id = (F.col("_runs_before") + F.col("_first_start") + F.col("_inner_starts_so_far")).cast("bigint")
-    return joined.select("msisdn", "event_ts", "tower_id", run_id.alias("run_id"))
+    keys = ["msisdn"]
+    events = in_pieces(cdr.select("msisdn", "event_ts", F.col("tower_id").cast("string").alias("tower_id")),
+                       keys, ["event_ts", F.col("tower_id").asc_nulls_last()])
+    tower, secs = F.col("tower_id"), F.unix_seconds("event_ts")
+    in_order = within(keys)
+    starts = _starts_run(F.lag(tower).over(in_order), F.lag(secs).over(in_order), tower, secs, max_gap_seconds)
+    events = (events.withColumn("_inner_start", F.when(F.row_number().over(in_order) == 1, 0).otherwise(starts.cast("int")))
+              .withColumn("_inner_starts", F.sum("_inner_start").over(
+                  in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+    event = F.struct(tower.alias("tower"), secs.alias("secs"))
+    pieces = events.groupBy(*keys, PIECE).agg(F.min_by(event, AT).alias("_first"), F.max_by(event, AT).alias("_last"),
+                                              F.sum("_inner_start").alias("_inner"))
+    by_piece = across(keys)
+    pieces = pieces.withColumn("_before", F.lag("_last").over(by_piece)).withColumn(
+        "_starts", F.when(F.col("_before").isNull(), 1).otherwise(
+            _starts_run(F.col("_before.tower"), F.col("_before.secs"), F.col("_first.tower"), F.col("_first.secs"),
+                        max_gap_seconds).cast("int")))
+    # Runs that began up to the piece's first event.
+    begun = F.sum(F.col("_starts") + F.col("_inner")).over(
+        by_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_inner")
+    pieces = pieces.select(*keys, PIECE, begun.alias("_begun"))
+    return with_piece_values(events, keys, pieces).select(
+        "msisdn", "event_ts", "tower_id", (F.col("_begun") + F.col("_inner_starts")).cast("bigint").alias("run_id"))
 
 
 def tower_sessions(runs: DataFrame, min_events: int = 3) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,9 +76,9 @@ def test_multi_window_sums_agree_across_sizes(spark, small_dir):
     assert distinct.filter((F.col("sizes") != 3) | (F.greatest(*usage.SUMMARY_MEASURES) > 1)).count() == 0
 
 
-def _runs(spark, rows, gap=1800, slice_seconds=3600):
+def _runs(spark, rows, gap=1800):
     df = cdr_rows(spark, [(ts(t), "m", "data", None, None, 1, tower) for t, tower in rows])
-    out = sessions.tower_runs(df, gap, slice_seconds).orderBy("event_ts", F.col("tower_id").asc_nulls_last())
+    out = sessions.tower_runs(df, gap).orderBy("event_ts", F.col("tower_id").asc_nulls_last())
     return [r.run_id for r in out.collect()]
 
 
@@ -91,13 +92,12 @@ def test_towers_a_b_a_make_three_runs(spark):
     assert _runs(spark, rows) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("slice_seconds", [60, 3600, 86400])
-def test_null_tower_rule_across_time_slices(spark, slice_seconds):
+def test_a_run_ends_at_an_event_without_a_tower(spark):
     towers = ["A", "A", "A", None, "A", "A", "A"]
     rows = [(f"2024-01-01 00:{9 * i:02d}:00", t) for i, t in enumerate(towers)]
-    assert _runs(spark, rows, slice_seconds=slice_seconds) == [1, 1, 1, 1, 2, 2, 2]
+    assert _runs(spark, rows) == [1, 1, 1, 1, 2, 2, 2]
     df = cdr_rows(spark, [(ts(t), "m", "data", None, None, 1, tw) for t, tw in rows])
-    got = sessions.tower_sessions(sessions.tower_runs(df, 1800, slice_seconds)).orderBy("run_id").collect()
+    got = sessions.tower_sessions(sessions.tower_runs(df, 1800)).orderBy("run_id").collect()
     assert [(r.run_id, r.tower_id, r.interactions) for r in got] == [(1, "A", 3), (2, "A", 3)]
 
 
@@ -108,13 +108,38 @@ def test_one_session_from_a_a_b_b_b_a(spark):
     assert [(r.run_id, r.tower_id, r.interactions) for r in got] == [(2, "B", 3)]
 
 
-def test_time_slicing_equals_one_window_per_subscriber(spark, small_dir):
-    from cellwise.plans import cdr as plans
+@pytest.fixture
+def small_pieces(spark):
+    """Keep small range partitions apart, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_runs_of_one_busy_subscriber_spread_over_tasks(spark, small_pieces):
+    """Made-up events of one subscriber, in several pieces, against a plain loop over them."""
+    import random
+
+    from cellwise.operators.ordered import PIECE, in_pieces
 
-    cdr_df = plans.unified_cdr(spark, small_dir)
-    a = sessions.tower_runs(cdr_df, 1800, slice_seconds=60)
-    b = sessions.tower_runs(cdr_df, 1800, slice_seconds=7 * 86400)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    rnd = random.Random(3)
+    at, rows = ts("2024-01-01 00:00:00"), []
+    for _ in range(3_000):
+        at += dt.timedelta(seconds=rnd.choice([0, 1, 60, 1800, 1801]))
+        rows.append((at, "busy", "data", None, None, 1, rnd.choice(["A", "A", "A", "B", None])))
+    df = cdr_rows(spark, rows)
+    assert in_pieces(df, ["msisdn"], ["event_ts"]).select(PIECE).distinct().count() > 1
+
+    expect, run, before = Counter(), 0, None
+    for row in sorted(rows, key=lambda r: (r[0], r[6] is None, r[6] or "")):
+        when, tower = row[0], row[6]
+        if (before is None or before[1] is None or (tower is not None and tower != before[1])
+                or (when - before[0]).total_seconds() > 1800):
+            run += 1
+        before = (when, tower)
+        expect[(when, tower, run)] += 1
+    found = sessions.tower_runs(df, 1800).collect()
+    assert Counter((r.event_ts, r.tower_id, r.run_id) for r in found) == expect
 
 
 # ---- pricing ------------------------------------------------------------------------
@@ -440,7 +465,7 @@ def test_chunked_ema_equals_recursion_over_long_gappy_series(spark):
         rows.append(("P", t0 + dt.timedelta(minutes=minute), o, h, low, c, 1.0))
     candles = spark.createDataFrame(rows, "pair string, window_start timestamp, open double, high double, "
                                           "low double, close double, volume double")
-    got = [r.ema8 for r in forex.ema(candles, chunk_bars=17).orderBy("window_start").collect()]
+    got = [r.ema8 for r in forex.ema(candles, block_bars=17).orderBy("window_start").collect()]
     expect, e = [], None
     for o in opens:
         e = o if e is None else (2 / 9) * o + (7 / 9) * e
@@ -448,6 +473,32 @@ def test_chunked_ema_equals_recursion_over_long_gappy_series(spark):
     assert all(math.isclose(a, b, rel_tol=1e-11) for a, b in zip(got, expect))
 
 
+@pytest.mark.parametrize("block_bars", [7, 256])
+def test_indicators_of_a_long_series_equal_plain_loops(spark, block_bars):
+    """600 made-up bars, so that blocks pass their last bars on; spans as short as one bar."""
+    import random
+
+    rnd = random.Random(11)
+    bars = [(o, o + rnd.random(), o - rnd.random(), o + rnd.random() / 2) for o in (5 + rnd.random() for _ in range(600))]
+    spans, periods = (1, 2, 3, 8, 40), (1, 8, 21)
+    candles = _candles(spark, bars)
+    averages = forex.ema(candles, spans, block_bars=block_bars).orderBy("window_start").collect()
+    ranges = forex.atr(forex.true_range(candles, block_bars=block_bars), periods, block_bars=block_bars)
+    ranges = ranges.orderBy("window_start").collect()
+    assert len(averages) == len(ranges) == len(bars)
+    ema, seen = {}, []
+    for i, (o, high, low, _) in enumerate(bars):
+        for n in spans:
+            a = 2 / (n + 1)
+            ema[n] = a * o + (1 - a) * ema.get(n, o)
+            assert math.isclose(averages[i][f"ema{n}"], ema[n], rel_tol=1e-10)
+        close = bars[i - 1][3] if i else low
+        seen.append(max(high - low, abs(high - close), abs(low - close)))
+        assert math.isclose(ranges[i].true_range, seen[-1], rel_tol=1e-10)
+        for n in periods:
+            assert math.isclose(ranges[i][f"atr{n}"], sum(seen[-n:]) / len(seen[-n:]), rel_tol=1e-10)
+
+
 def test_ticks_out_of_order_give_time_ordered_candle(spark):
     prices = spark.createDataFrame([
         ("P", ts("2024-01-01 00:00:50"), 3, 1.3, 1.0),
@@ -663,4 +714,4 @@ def test_session_windows_never_partition_by_subscriber_alone(spark, small_dir):
     from cellwise.plans import cdr as plans
 
     plan = _plan(plans.tower_runs(spark, small_dir))
-    assert "_slice" in plan
+    assert "_piece" in plan
