@@ -19,16 +19,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-
-
-def list_batches(spark: SparkSession, path: str, prefix: str = "batch") -> list[int]:
-    """Numbers n of the complete ``<prefix>=n`` sub-folders (those holding a _SUCCESS marker)."""
+def list_batches(spark: SparkSession, path: str, prefix: str = "batch", after: int = -1) -> list[int]:
+    """Numbers n above ``after`` of the complete ``<prefix>=n`` sub-folders (those holding a _SUCCESS marker)."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
@@ -37,6 +29,6 @@ def list_batches(spark: SparkSession, path: str, prefix: str = "batch") -> list[
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         m = pattern.match(name)
-        if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if m and int(m.group(1)) > after and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
             found.append(int(m.group(1)))
     return sorted(found)

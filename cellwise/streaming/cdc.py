@@ -4,13 +4,13 @@ The replica state is a streaming aggregate: per (table, primary key), the change
 greatest (offset, partition), delete markers included, held in Spark's checkpointed state
 store. Because the latest position always wins, a redelivered message or a replayed older
 delete cannot undo a newer change. Each micro-batch's changed keys are upserted into the
-published replicas (deletes remove the row), rewriting only the hash buckets of keys they
-touch, and committed per batch id, so a replayed batch changes nothing.
+published replicas (deletes remove the row). Only the changed rows are written, once per batch
+id, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,15 +19,9 @@ from cellwise.streaming.cdr import Trigger
 from cellwise.streaming.offsets import first_deliveries
 from cellwise.streaming.upsert import VersionedTable, evaluated
 
-KEY_BUCKETS = 64
-
-
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS))
-
 
 def replica_table(spark: SparkSession, path: str, spec: cdc.ReplicaSpec) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/{spec.table}", [spec.key], _bucket(spec.key))
+    return VersionedTable(spark, f"{path}/{spec.table}", [spec.key])
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:

@@ -1,34 +1,36 @@
-"""An upsert sink for micro-batches: replace rows by key, rewriting only touched partitions.
+"""An upsert sink for micro-batches: append what changed, merge when reading.
 
-Parquet has no MERGE, so each micro-batch writes a new version of only the partitions it
-touches (for example the days a batch of usage falls on, or a hash bucket of keys), and then
-commits a small manifest naming, for every partition, the version that holds it. Readers
-follow the latest committed manifest. A replayed batch id that is already committed is
-skipped, and one that failed before its manifest is simply rewritten, so the sink is
-idempotent under Structured Streaming's at-least-once batch replay.
+Parquet has no MERGE. Each micro-batch therefore appends its rows, deletions included, in a
+folder of its own, so its cost follows the batch and not the table. Readers take the newest row
+of each key. From time to time the rows that are current are written out as a new base, and
+only later changes are merged from then on.
+
+A batch's folder counts once Spark has marked it complete. A replayed batch that is complete is
+skipped and one that isn't is written anew, so the sink stays right when Structured Streaming
+delivers a batch twice.
 
 Layout under ``path``:
 
-- ``data/version=<batch>/_part=<value>/*.parquet``  rows of one partition in one version
-- ``manifest/batch=<batch>/*.parquet``            (part, version) for every live partition
+- ``changes/version=<batch>``  rows of one micro-batch with ``_deleted``
+- ``base/version=<batch>``     all rows that were current after that batch
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.sources.fs import list_batches, list_dirs
+from cellwise.sources.fs import list_batches
 
-PART = "_part"
+DELETED, VERSION = "_deleted", "version"
 
 
 def evaluated(batch: DataFrame) -> DataFrame:
     """Persist a micro-batch and compute every partition once.
 
-    The upsert runs several actions on the batch; persisting keeps the stateful operators
+    The upsert may run several actions on the batch; persisting keeps the stateful operators
     upstream from running again, and computing all partitions lets their state commit even
     when the batch turns out to be a replay that is skipped.
     """
@@ -38,83 +40,48 @@ def evaluated(batch: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table upserted by key in micro-batches, partitioned by ``partition_expr``."""
+    """A table upserted by key in micro-batches; every ``merge_every`` batches it gets a new base."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_expr: Column):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.partition_expr = partition_expr
-
-    def committed(self) -> list[int]:
-        return list_batches(self.spark, f"{self.path}/manifest")
-
-    def _manifest(self, batch: int) -> list[tuple[str, int]]:
-        # One row per live partition (days or key buckets): small metadata.
-        rows = self.spark.read.parquet(f"{self.path}/manifest/batch={batch}").collect()
-        return [(r["part"], int(r["version"])) for r in rows]
-
-    def _read_parts(self, entries: Sequence[tuple[str, int]]) -> DataFrame | None:
-        by_version: dict[int, list[str]] = {}
-        for part, version in entries:
-            by_version.setdefault(version, []).append(part)
-        frames = []
-        for version, parts in sorted(by_version.items()):
-            base = f"{self.path}/data/version={version}"
-            paths = [f"{base}/{PART}={p}" for p in parts]
-            frames.append(self.spark.read.option("basePath", base).parquet(*paths).drop(PART))
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        self.merge_every = merge_every
+
+    def _versions(self) -> tuple[int | None, list[int]]:
+        """The newest base, if any, and the changes since."""
+        base = max(list_batches(self.spark, f"{self.path}/base", VERSION), default=None)
+        return base, list_batches(self.spark, f"{self.path}/changes", VERSION, after=-1 if base is None else base)
 
     def read(self) -> DataFrame | None:
-        """The latest committed table, or None before the first commit."""
-        done = self.committed()
-        if not done:
-            return None
-        return self._read_parts(self._manifest(done[-1]))
+        """The current rows, or None before the first batch."""
+        version, changes = self._versions()
+        base = None if version is None else self.spark.read.parquet(f"{self.path}/base/{VERSION}={version}")
+        if not changes:
+            return base
+        folder = f"{self.path}/changes"
+        rows = self.spark.read.option("basePath", folder).parquet(*[f"{folder}/{VERSION}={v}" for v in changes])
+        whole = F.struct(*[c for c in rows.columns if c != VERSION])
+        newest = rows.groupBy(*self.keys).agg(F.max_by(whole, VERSION).alias("_row")).select("_row.*")
+        current = newest.where(~F.col(DELETED)).drop(DELETED)
+        if base is None:
+            return current
+        # Changes are few beside the base, which isn't shuffled while they are small enough to broadcast.
+        changed = newest.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys])
+        same = F.lit(True)
+        for k in self.keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_changed_{k}"))
+        return base.join(changed, same, "left_anti").unionByName(current)
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_flag: str | None = None) -> None:
-        """Replace rows by key with ``rows``; keys flagged in ``delete_flag`` are removed."""
-        done = self.committed()
-        if batch_id in done:
-            return
-        earlier = [b for b in done if b < batch_id]
-        manifest = dict(self._manifest(earlier[-1])) if earlier else {}
-        rows = rows.withColumn(PART, self.partition_expr.cast("string"))
-        # The partitions a micro-batch touches: a bounded list of days or buckets.
-        touched = sorted(r[0] for r in rows.select(PART).distinct().collect())
-        if not touched:
-            self._commit(batch_id, manifest)
+        """Replace rows by key with ``rows``, which have each key once; keys flagged in ``delete_flag`` are removed."""
+        base, changes = self._versions()
+        if batch_id in changes or (base is not None and batch_id <= base):
             return
-        live = rows if delete_flag is None else rows.filter(~F.col(delete_flag)).drop(delete_flag)
-        old = self._read_parts([(p, manifest[p]) for p in touched if p in manifest])
-        if old is not None:
-            old = old.withColumn(PART, self.partition_expr.cast("string"))
-            kept = old.join(rows.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(live)
+        if delete_flag is None:
+            rows = rows.withColumn(DELETED, F.lit(False))
         else:
-            merged = live
-        (merged.write.mode("overwrite").partitionBy(PART)
-         .parquet(f"{self.path}/data/version={batch_id}"))
-        for p in touched:
-            manifest[p] = batch_id
-        written = set(self._written_parts(batch_id))
-        for p in touched:
-            if p not in written:
-                manifest.pop(p, None)  # every row of that partition was deleted
-        self._commit(batch_id, manifest)
-
-    def _written_parts(self, batch_id: int) -> list[str]:
-        prefix = f"{PART}="
-        return [name[len(prefix):] for name in list_dirs(self.spark, f"{self.path}/data/version={batch_id}")
-                if name.startswith(prefix)]
-
-    def _commit(self, batch_id: int, manifest: dict[str, int]) -> None:
-        entries = sorted(manifest.items())
-        df = self.spark.createDataFrame(entries, "part string, version int") if entries else \
-            self.spark.createDataFrame([], "part string, version int")
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/batch={batch_id}")
+            rows = rows.withColumnRenamed(delete_flag, DELETED)
+        rows.write.mode("overwrite").parquet(f"{self.path}/changes/{VERSION}={batch_id}")
+        if len(changes) + 1 >= self.merge_every:
+            self.read().write.mode("overwrite").parquet(f"{self.path}/base/{VERSION}={batch_id}")

@@ -550,20 +550,26 @@ def test_file_ingest_takes_each_file_once_across_reruns(spark, small_dir):
     assert plans.read_published(spark, out).count() == expected
 
 
-def test_upsert_sink_replaces_deletes_and_skips_replays(spark):
+@pytest.mark.parametrize("merge_every", [1, 2, 50])
+def test_upsert_sink_replaces_deletes_and_skips_replays(spark, merge_every):
     from cellwise.session import run_folder
     from cellwise.streaming.upsert import VersionedTable
 
-    table = VersionedTable(spark, run_folder(spark, "upsert-test"), ["k"], F.col("day"))
-    ddl = "k string, day string, v bigint, gone boolean"
-    table.upsert(spark.createDataFrame([("a", "d1", 1, False), ("b", "d1", 2, False), ("c", "d2", 3, False)], ddl),
-                 0, delete_flag="gone")
-    table.upsert(spark.createDataFrame([("a", "d1", 10, False), ("c", "d2", 0, True)], ddl), 1, delete_flag="gone")
-    # A replay of batch 1 with different rows must change nothing.
-    table.upsert(spark.createDataFrame([("a", "d1", 99, False)], ddl), 1, delete_flag="gone")
-    got = sorted((r.k, r.day, r.v) for r in table.read().collect())
-    assert got == [("a", "d1", 10), ("b", "d1", 2)]
-    assert table.committed() == [0, 1]
+    table = VersionedTable(spark, run_folder(spark, "upsert-test"), ["k"], merge_every)
+    assert table.read() is None
+
+    def upsert(batch_id, *rows):
+        table.upsert(spark.createDataFrame(rows, "k string, day string, v bigint, gone boolean"), batch_id, delete_flag="gone")
+        return sorted(((r.k or "", r.day, r.v) for r in table.read().collect()))
+
+    upsert(0, ("a", "d1", 1, False), ("b", "d1", 2, False), ("c", "d2", 3, False), (None, "d2", 4, False))
+    expect = [("", "d2", 5), ("a", "d1", 10), ("b", "d1", 2)]
+    assert upsert(1, ("a", "d1", 10, False), ("c", "d2", 0, True), (None, "d2", 5, False)) == expect
+    # Replays with different rows must change nothing.
+    assert upsert(1, ("a", "d1", 99, False)) == expect
+    assert upsert(0, ("a", "d1", 99, False)) == expect
+    # A deleted key comes back; a row may move to another day.
+    assert upsert(2, ("c", "d3", 7, False), ("b", "d4", 8, False)) == [("", "d2", 5), ("a", "d1", 10), ("b", "d4", 8), ("c", "d3", 7)]
 
 
 def test_read_drop_csv_keeps_text_and_file_paths(spark):
