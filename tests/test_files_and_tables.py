@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from cellwise.plans import cdr
+import shutil
+
+import pytest
+
+from cellwise.__main__ import main
+from cellwise.plans import cdr, crm, forex, messages
 from cellwise.sources.drops import read_drop_csv
 from cellwise.sources.tables import DATA_DROPS, DROP_MANIFEST, VOICE_DROPS
 
@@ -25,3 +30,16 @@ def test_ingest_goes_on_after_a_run_that_stopped_while_recording(spark, tmp_path
     later = ("in/cdr_voice_2.csv", *CALL[1:])
     assert [run(CALL), run(CALL), run(CALL, later)] == [1, 0, 1]
     assert cdr.read_published(spark, str(tmp_path)).count() == 2
+
+
+@pytest.mark.parametrize(("job", "log", "batch_result"), [
+    ("stream-cdr", "cdr_log", messages.daily_usage), ("stream-ticks", "tick_log", forex.decode_ticks),
+    ("stream-crm", "crm_log", crm.cdc_accounts)])
+def test_stream_commands_take_what_landed_once(spark, small_dir, tmp_path, capsys, job, log, batch_result):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{small_dir}/{log}.parquet", landing)
+    rows = batch_result(spark, small_dir).count()
+    for _ in range(2):
+        assert main([job, str(landing), f"{tmp_path}/out"]) == 0
+        assert f"{job}: {rows} rows" in capsys.readouterr().out
