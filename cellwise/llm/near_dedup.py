@@ -198,8 +198,10 @@ def compare_within(members: DataFrame, texts: DataFrame, weights, threshold: flo
 
     buckets = (members.groupBy("bucket").agg(F.array_sort(F.collect_set(F.struct("node", "root"))).alias("nodes"))
                .select("nodes").distinct())
+    # A row of ``buckets`` becomes many, which Spark's estimate leaves out: without the hint it can broadcast
+    # them all, through the driver, at any size.
     return (buckets.select(F.xxhash64("nodes").alias("same"), F.inline("nodes"))
-            .join(texts, "node").groupBy("same").applyInPandas(link, "node string, rep string"))
+            .join(texts.hint("merge"), "node").groupBy("same").applyInPandas(link, "node string, rep string"))
 
 
 def rare_shingle_buckets(texts: DataFrame, weights, threshold: float) -> DataFrame:

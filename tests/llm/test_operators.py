@@ -71,6 +71,16 @@ def test_near_copies(docs):
     assert near_dedup.drop_near_copies(docs).columns == docs.columns
 
 
+def test_buckets_are_not_broadcast(spark):
+    """Buckets grow with the corpus, so they meet their texts by a shuffle even where few are expected."""
+    texts = spark.createDataFrame([(f"n{i}", words(40, 60)) for i in range(4)], "node string, text string")
+    members = spark.createDataFrame([(1, f"n{i}", f"n{i}") for i in range(4)], "bucket long, node string, root string")
+    weights = spark.sparkContext.broadcast(near_dedup.word_weights(texts))
+    links = near_dedup.compare_within(members, texts, weights, 0.8)
+    assert len(links.collect()) == 3
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_equal_brute_force(spark):
     """Variants of one made-up text that are alike only in part, and others that share a passage with it."""
     draw, base, passage = random.Random(8), words(20, 120).split(), words(21, 60)
