@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwise.llm.common import map_texts, read_documents
+from cellwise.llm.common import FORGET, map_texts, read_documents
 
 VOCABULARY = "byte_bpe_50k.json"
 # Byte-level BPE never joins a character that isn't white space with white space after it.
@@ -117,10 +117,13 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> ChunkEncoder:
-    """One encoder for each Python worker, kept from task to task."""
+    """One encoder for each Python worker, kept from task to task until the worker turns to other work."""
     return ChunkEncoder(vocabulary)
 
 
+FORGET[__name__] = encoder.cache_clear
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The tokenizer's JSON; by default byte_bpe_50k.json in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:

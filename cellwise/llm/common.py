@@ -15,6 +15,10 @@ from cellwise.session import run_folder, table_path
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+#: What frees the memory that a module's functions keep in a Python worker from task to task.
+FORGET: dict[str, Callable[[], None]] = {}
+
+
 def read_documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """The documents table, or some of its columns."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
@@ -78,6 +82,7 @@ def map_texts(df: DataFrame, schema: str, function: Callable[[list], dict[str, S
     ``function`` gets the texts of one slice (str, or UTF-8 bytes if ``binary``; null is empty)
     and returns a list for each column of ``schema``. A slice holds a few million characters
     at most, or one longer text, so that memory doesn't follow the size of Arrow's batches.
+    What functions of other modules keep in the Python worker is freed first (see ``FORGET``).
     """
     added = T._parse_datatype_string(schema)
     kinds = {f.name: f.dataType for f in added.fields}
@@ -88,6 +93,9 @@ def map_texts(df: DataFrame, schema: str, function: Callable[[list], dict[str, S
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
+        for module, forget in FORGET.items():
+            if module != function.__module__:
+                forget()
         arrow = {n: to_arrow_type(k) for n, k in kinds.items()}
         for batch in batches:
             for at, texts in text_slices(batch.column(batch.schema.get_field_index("text")), binary):
