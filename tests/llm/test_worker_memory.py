@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import types as T
+
 from cellwise.llm import bpe
 from cellwise.llm.common import map_texts
 
 
+class OneWorker:
+    """A table of one text whose functions all run in this process, as in one Python worker."""
+
+    schema = T.StructType([T.StructField("text", T.StringType())])
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return [row for batch in function(iter([pa.RecordBatch.from_pydict({"text": ["some words"]})])) for row in batch.to_pylist()]
+
+
 def test_other_steps_free_the_encoder(spark):
     def remembered(texts: list[str]) -> dict[str, list]:
         return {"n": [bpe.encoder.cache_info().currsize] * len(texts)}
 
-    texts = spark.createDataFrame([("some words",)], "text string").coalesce(1)
-    assert bpe.encode_documents(texts).collect()[0]["n_tokens"] > 0
-    # The same Python worker is asked again, first as part of the tokenizer and then as another step.
+    bpe.encoder(bpe.read_vocabulary())
     remembered.__module__ = bpe.__name__
-    assert map_texts(texts, "n long", remembered).collect()[0]["n"] == 1
+    assert map_texts(OneWorker(), "n long", remembered) == [{"n": 1}]
     remembered.__module__ = __name__
-    assert map_texts(texts, "n long", remembered).collect()[0]["n"] == 0
+    assert map_texts(OneWorker(), "n long", remembered) == [{"n": 0}]
