@@ -35,6 +35,7 @@ DRAWS = _random.integers(1, 2**63, SAMPLES, dtype=np.uint64)[:, None] | np.uint6
 _grid = np.linspace(0, 40, 400_000)
 GAMMA = np.interp((np.arange(2**12) + 0.5) / 2**12, 1 - (1 + _grid) * np.exp(-_grid), _grid).astype(np.float32)
 LOG_GAMMA, INVERSE = np.log(GAMMA), 1 / GAMMA
+SHIFTS = np.arange(2**8, dtype=np.float32) / 2**8
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -116,7 +117,12 @@ def word_weights(docs: DataFrame) -> WordWeights:
     return WordWeights(slot_levels(docs, word_hashes), np.log1p(docs.count() / 2 ** (np.arange(256) / 8)).astype(np.float32))
 
 
-def band_keys(shingles: np.ndarray, weights: np.ndarray, step: int = 256) -> np.ndarray:
+def looked_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``. All places exist, and numpy is twice as fast if it needn't report others."""
+    return table.take(places, mode="clip")
+
+
+def band_keys(shingles: np.ndarray, weights: np.ndarray, step: int = 512) -> np.ndarray:
     """One hash for each band of consistent weighted samples; none for an empty set.
 
     A product of the shingle and a sample's factor gives the three random numbers that the
@@ -130,11 +136,11 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray, step: int = 256) -> np.
     log_weights = np.log(weights)
     for at in range(0, len(shingles), step):
         own = shingles[at:at + step]
-        bits = ((own * DRAWS) >> np.uint64(32)).astype(np.uint32)
-        r = bits >> np.uint32(20)
-        shift = (bits & np.uint32(0xFF)) * np.float32(2**-8)
-        level = np.floor(log_weights[at:at + step] * INVERSE.take(r) + shift)
-        value = LOG_GAMMA.take((bits >> np.uint32(8)) & np.uint32(0xFFF)) - GAMMA.take(r) * (level - shift + 1)
+        bits = ((own * DRAWS) >> np.uint64(32)).view(np.int64)
+        r = bits >> 20
+        shift = looked_up(SHIFTS, bits & 0xFF)
+        level = np.floor(log_weights[at:at + step] * looked_up(INVERSE, r) + shift)
+        value = looked_up(LOG_GAMMA, (bits >> 8) & 0xFFF) - looked_up(GAMMA, r) * (level - shift + 1)
         least = value.argmin(axis=1)
         found = value[each, least]
         sample = mixed(own[least] + level[each, least].astype(np.int64).astype(np.uint64) * POWERS[0])
@@ -151,14 +157,22 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / total if total else 1.0
 
 
+def joined(one: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join of two tables that grow with the corpus.
+
+    Spark judges stored tables by the size of their files, where repeated digests take little room. It
+    would broadcast tables many times as large, which pass through the driver's memory.
+    """
+    return one.join(other.hint("merge"), on, how)
+
+
 def compare(pairs: DataFrame, texts: DataFrame, weights, rep_rows: int = 500) -> DataFrame:
     """``pairs`` (node, rep) with their exact similarity. A representative of many nodes is
     copied, once for each ``rep_rows`` of them, so that its pairs are spread over tasks."""
     copies = pairs.groupBy("rep").agg(F.ceil(F.count(F.lit(1)) / rep_rows).alias("copies"))
-    sides = (pairs.join(copies, "rep")
-             .withColumn("copy", F.pmod(F.xxhash64("node"), F.col("copies"))).drop("copies")
-             .join(texts.withColumnRenamed("text", "node_text"), "node"))
-    reps = (copies.join(texts.select(F.col("node").alias("rep"), F.col("text").alias("rep_text")), "rep")
+    sides = joined(joined(pairs, copies, "rep").withColumn("copy", F.pmod(F.xxhash64("node"), F.col("copies"))).drop("copies"),
+                   texts.withColumnRenamed("text", "node_text"), "node")
+    reps = (joined(copies, texts.select(F.col("node").alias("rep"), F.col("text").alias("rep_text")), "rep")
             .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies"))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +182,7 @@ def compare(pairs: DataFrame, texts: DataFrame, weights, rep_rows: int = 500) ->
                      zip(frame["node_text"], frame["rep_text"], strict=True)]
             yield frame[["node", "rep"]].assign(similarity=found)
 
-    return sides.join(reps, ["rep", "copy"]).select("node", "rep", "node_text", "rep_text").mapInPandas(
+    return joined(sides, reps, ["rep", "copy"]).select("node", "rep", "node_text", "rep_text").mapInPandas(
         measure, "node string, rep string, similarity double")
 
 
@@ -198,10 +212,8 @@ def compare_within(members: DataFrame, texts: DataFrame, weights, threshold: flo
 
     buckets = (members.groupBy("bucket").agg(F.array_sort(F.collect_set(F.struct("node", "root"))).alias("nodes"))
                .select("nodes").distinct())
-    # A row of ``buckets`` becomes many, which Spark's estimate leaves out: without the hint it can broadcast
-    # them all, through the driver, at any size.
-    return (buckets.select(F.xxhash64("nodes").alias("same"), F.inline("nodes"))
-            .join(texts.hint("merge"), "node").groupBy("same").applyInPandas(link, "node string, rep string"))
+    return (joined(buckets.select(F.xxhash64("nodes").alias("same"), F.inline("nodes")), texts, "node")
+            .groupBy("same").applyInPandas(link, "node string, rep string"))
 
 
 def rare_shingle_buckets(texts: DataFrame, weights, threshold: float) -> DataFrame:
@@ -233,7 +245,7 @@ def rare_shingle_buckets(texts: DataFrame, weights, threshold: float) -> DataFra
              .select(F.xxhash64("shingle", size - F.col("below")).alias("bucket"), "node",
                      F.expr("below = 0 and at < leads").alias("lead")))
     led = found.groupBy("bucket").agg(F.max("lead").alias("led"), F.count(F.lit(1)).alias("n")).where("led and n > 1")
-    return found.join(led, "bucket", "left_semi").select("bucket", "node")
+    return joined(found, led, "bucket", "left_semi").select("bucket", "node")
 
 
 def unconnected(members: DataFrame, links: DataFrame | None, name: str) -> DataFrame:
@@ -241,12 +253,12 @@ def unconnected(members: DataFrame, links: DataFrame | None, name: str) -> DataF
     component), ``main`` (the bucket's largest) and ``size`` (the bucket's nodes)."""
     members = members.drop("root", "main", "size")
     if links is not None:
-        members = members.join(components(links), "node", "left")
+        members = joined(members, components(links), "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node") if links is not None else F.col("node"))
     buckets = (members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
                .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("size"),
                     F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
-    return stage_table(members.join(buckets, "bucket"), name)
+    return stage_table(joined(members, buckets, "bucket"), name)
 
 
 def linked_nodes(members: DataFrame, texts: DataFrame, weights, threshold: float, small: int = 100) -> DataFrame:
@@ -259,12 +271,12 @@ def linked_nodes(members: DataFrame, texts: DataFrame, weights, threshold: float
     A bucket whose nodes are connected needs no more comparisons.
     """
     reps = members.groupBy("bucket").agg(F.min("node").alias("rep"))
-    members = stage_table(members.join(reps, "bucket"), "bucket_reps")
+    members = stage_table(joined(members, reps, "bucket"), "bucket_reps")
     found = stage_table(compare(members.where("node != rep").select("node", "rep").distinct(), texts, weights), "compared")
     links = found.where(F.col("similarity") >= threshold).select("node", "rep")
     far = found.where(F.col("similarity") < threshold).select("rep").distinct()
-    apart = members.join(far, "rep", "left_semi").select("node").distinct()
-    members = stage_table(rare_shingle_buckets(texts.join(apart, "node", "left_semi"), weights, threshold), "rare_shingles")
+    apart = joined(members, far, "rep", "left_semi").select("node").distinct()
+    members = stage_table(rare_shingle_buckets(joined(texts, apart, "node", "left_semi"), weights, threshold), "rare_shingles")
     blocks = F.ceil(F.col("size") / small)
     for turn in range(2):
         members = unconnected(members, links, f"members_{turn}")
@@ -276,7 +288,7 @@ def linked_nodes(members: DataFrame, texts: DataFrame, weights, threshold: float
     outside = members.where("root != main")
     rows = outside.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / small).alias("rows"))
     row, column = (F.pmod(F.xxhash64("node", F.lit(i)), F.col(n)) for i, n in ((2, "rows"), (3, "columns")))
-    both = members.join(rows, "bucket").withColumn("columns", blocks)
+    both = joined(members, rows, "bucket").withColumn("columns", blocks)
     each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))
     pieces = both.select("bucket", "node", "root", each.alias("row"), column.alias("column")).unionByName(
         both.where("root != main").select("bucket", "node", "root", row.alias("row"), F.explode(
@@ -296,7 +308,7 @@ def components(links: DataFrame) -> DataFrame:
     before, turn = None, 0
     while True:
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        small = edges.join(least, "a").where("b != m").select(
+        small = joined(edges, least, "a").where("b != m").select(
             F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.toDF("a", "b")).distinct()
         small = stage_table(small, f"links_{turn}")
         both = small.unionByName(small.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -304,7 +316,7 @@ def components(links: DataFrame) -> DataFrame:
         state = least.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "m").cast("decimal(38,0)"))).first()
         if state == before:
             return small.toDF("node", "root")
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        edges = joined(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         before, turn = state, turn + 1
 
 
@@ -324,14 +336,14 @@ def find_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = signed.select("node", F.posexplode("bands").alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), "node").distinct()
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = stage_table(members.join(shared.where("first < last"), "bucket", "left_semi"), "bucket_members")
-    texts = stage_table(marked.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
+    members = stage_table(joined(members, shared.where("first < last"), "bucket", "left_semi"), "bucket_members")
+    texts = stage_table(joined(marked.select("node", "text"), members.select("node").distinct(), "node", "left_semi")
                         .dropDuplicates(["node"]), "bucket_texts")
     roots = components(linked_nodes(members, texts, weights, threshold))
-    grouped = signed.select("doc_id", "node").join(roots, "node", "left").withColumn(
+    grouped = joined(signed.select("doc_id", "node"), roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     groups = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(groups, "root").drop("root").withColumn(
+    return joined(grouped, groups, "root").drop("root").withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
 
 
@@ -341,7 +353,7 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     kept = (find_groups(docs, threshold).where("kept")
             .select(F.col("node").alias("_node"), key.alias("_key")).distinct())
     own = docs.withColumns({"_node": F.md5(F.coalesce("text", F.lit("")).cast("binary")), "_key": key})
-    return (own.join(kept, ["_node", "_key"], "left_semi")
+    return (joined(own, kept, ["_node", "_key"], "left_semi")
             .dropDuplicates(["_node", "_key"]).drop("_node", "_key"))
 
 
