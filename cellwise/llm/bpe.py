@@ -68,7 +68,7 @@ class ChunkEncoder:
     What is remembered changes the time that encoding takes, never its result.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 600_000, most_chars: int = 30_000_000):
+    def __init__(self, vocabulary: str, most_words: int = 600_000, most_chars: int = 8_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
